@@ -65,7 +65,7 @@ def _is_auto(value: float | None) -> bool:
 
 
 @F.udf(VectorUDT())
-def _pack(size: int, entries: list | None) -> SparseVector:
+def _pack(size, entries):
     entries = entries or []
     return SparseVector(size, [e[0] for e in entries], [float(e[1]) for e in entries])
 
