@@ -28,7 +28,7 @@ from litmine.plans.corpus import (
     prepare,
     stop_words,
 )
-from litmine.session import read_table, run_dir
+from litmine.session import read_table, run_dir, utc_instant, utc_wallclock
 from litmine.sinks import write_table
 from litmine.sources import articles
 
@@ -227,7 +227,7 @@ def topic_trends_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     years = (
         _listing(spark, data_dir)
         .where(F.col("updated_at").isNotNull())
-        .select(F.col("file").alias("doc_id"), F.year(F.to_utc_timestamp("updated_at", "UTC")).cast("int").alias("year"))
+        .select(F.col("file").alias("doc_id"), F.year(utc_wallclock(F.col("updated_at"), spark)).cast("int").alias("year"))
     )
     return (
         doc_topics.join(years, "doc_id")
@@ -313,6 +313,8 @@ class NewArticleSplit:
     run: TopicRun
     new_ids: DataFrame  # (doc_id)
     new_vectors: DataFrame  # (doc_id, term_id, n)
+    all_ids: DataFrame  # (doc_id) of every document
+    all_counts: DataFrame  # (doc_id, term, n) of every document
     new_features: DataFrame  # (doc_id, features, n_terms)
     n_new: int
 
@@ -325,7 +327,7 @@ def split_new_articles(spark: SparkSession, data_dir: str, cutoff: str = NEW_LIS
     src = article_input(read_table(spark, data_dir, "article_lines"))
     listing = read_table(spark, data_dir, "article_manifest")
     new_files = (
-        listing.where(F.col("listed_at") >= F.to_timestamp(F.lit(cutoff)))
+        listing.where(F.col("listed_at") >= utc_instant(cutoff))
         .select(F.col("file").alias("doc_id"))
         .distinct()
     )
@@ -334,12 +336,13 @@ def split_new_articles(spark: SparkSession, data_dir: str, cutoff: str = NEW_LIS
     tokens = article_tokens(src, builtin_words())
     train_tokens = tokens.join(train_ids, "doc_id", "left_semi")
     run = fit(train_ids, train_tokens, ONLINE_DEFAULTS)
-    new_counts = voc.doc_term_counts(tokens.join(new_ids, "doc_id", "left_semi"))
+    all_counts = voc.doc_term_counts(tokens)
+    new_counts = all_counts.join(new_ids, "doc_id", "left_semi")
     new_vectors = voc.count_vectors(new_counts, run.corpus.vocab, run.corpus.vocab_rows)
     new_ids = new_ids.persist()
     n_new = new_ids.count()
     new_features = tp.pack_vectors(new_ids, new_vectors, run.corpus.vocab_rows)
-    return NewArticleSplit(run, new_ids, new_vectors, new_features, n_new)
+    return NewArticleSplit(run, new_ids, new_vectors, src.doc_ids, all_counts, new_features, n_new)
 
 
 def infer_topics_new_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,3 +63,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     so executor loss never re-runs the plan above it."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def utc_wallclock(col, spark: SparkSession):
+    """The UTC wall-clock reading of a timestamp column, whatever the session time zone."""
+    from pyspark.sql import functions as F
+
+    return F.to_utc_timestamp(col, spark.conf.get("spark.sql.session.timeZone"))
+
+
+def utc_instant(text: str):
+    """A literal instant from a UTC date-time text such as '2024-01-01 00:00:00'."""
+    from datetime import datetime, timezone
+
+    from pyspark.sql import functions as F
+
+    return F.lit(datetime.fromisoformat(text).replace(tzinfo=timezone.utc))
