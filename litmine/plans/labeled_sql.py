@@ -10,7 +10,7 @@ _AUDIT = f"""
 aud AS (
   SELECT rec_id, code, text,
          nullif(upper(regexp_replace(code, '^{WS_CLASS}+|{WS_CLASS}+$', '', 'g')), '') AS code_norm
-  FROM labeled_texts),
+  FROM records),
 audit AS (
   SELECT rec_id, code_norm, text,
          CASE WHEN text IS NULL THEN 'null_text'
@@ -41,7 +41,7 @@ FROM labeled_texts, sl WHERE text IS NOT NULL
 
 LOAD_CORPUS_CSV_SQL = f"SELECT rec_id AS doc_id, code, {clean_sql('text')} AS text FROM labeled_texts WHERE text IS NOT NULL"
 
-CSV_RECORD_AUDIT_SQL = f"WITH {_AUDIT} SELECT rec_id, code_norm, status FROM audit"
+CSV_RECORD_AUDIT_SQL = f"WITH records AS (SELECT * FROM labeled_texts), {_AUDIT} SELECT rec_id, code_norm, status FROM audit"
 
 
 def _vocab_on(docs: str, min_df: float, max_df: float, size: int) -> str:
@@ -65,8 +65,10 @@ kept AS (SELECT doc_id, term FROM raw WHERE term NOT IN (SELECT word FROM stop))
 SELECT k.doc_id, v.term_id, v.term, count(*) AS n FROM kept k JOIN vocab v USING (term) GROUP BY k.doc_id, v.term_id, v.term
 """
 
-_CLASSIFIER = f"""
-{stop_words_cte('lab_extra')}, {_AUDIT},
+def classifier_sql(records: str = "SELECT rec_id, code, text FROM labeled_texts") -> str:
+    """CTEs ending in `preds(rec_id, label, prediction)` for records (rec_id, code, text)."""
+    return f"""
+{stop_words_cte('lab_extra')}, records AS ({records}), {_AUDIT},
 ok AS (SELECT rec_id AS doc_id, code_norm AS label, text FROM audit WHERE status = 'ok'),
 raw AS (SELECT doc_id, unnest({tokens_sql(clean_sql('text'))}) AS term FROM ok),
 kept AS (SELECT doc_id, term FROM raw WHERE term NOT IN (SELECT word FROM stop)),
@@ -95,6 +97,9 @@ best AS (SELECT doc_id, cand AS prediction FROM (
 preds AS (SELECT t.doc_id AS rec_id, t.label, b.prediction FROM test t JOIN best b USING (doc_id))
 """
 
+
+_CLASSIFIER = classifier_sql()
+
 CLASSIFY_DOCUMENTS_SQL = f"WITH {_CLASSIFIER} SELECT rec_id, label, prediction FROM preds"
 
 CLASSIFIER_METRICS_SQL = f"""
