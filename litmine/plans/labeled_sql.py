@@ -65,15 +65,22 @@ kept AS (SELECT doc_id, term FROM raw WHERE term NOT IN (SELECT word FROM stop))
 SELECT k.doc_id, v.term_id, v.term, count(*) AS n FROM kept k JOIN vocab v USING (term) GROUP BY k.doc_id, v.term_id, v.term
 """
 
-def classifier_sql(records: str = "SELECT rec_id, code, text FROM labeled_texts") -> str:
-    """CTEs ending in `preds(rec_id, label, prediction)` for records (rec_id, code, text)."""
+_HELD_OUT = "SELECT doc_id, label FROM ok WHERE doc_id % 5 = 0"
+
+
+def classifier_sql(records: str = "SELECT rec_id, code, text FROM labeled_texts", targets: str = _HELD_OUT) -> str:
+    """CTEs ending in `preds(rec_id, label, prediction)` for records (rec_id, code, text).
+
+    The model trains on usable records with doc_id % 5 <> 0 and scores `targets` (doc_id, label).
+    """
     return f"""
 {stop_words_cte('lab_extra')}, records AS ({records}), {_AUDIT},
 ok AS (SELECT rec_id AS doc_id, code_norm AS label, text FROM audit WHERE status = 'ok'),
-raw AS (SELECT doc_id, unnest({tokens_sql(clean_sql('text'))}) AS term FROM ok),
-kept AS (SELECT doc_id, term FROM raw WHERE term NOT IN (SELECT word FROM stop)),
+raw_all AS (SELECT rec_id AS doc_id, unnest({tokens_sql(clean_sql('text'))}) AS term FROM records WHERE text IS NOT NULL),
+kept_all AS (SELECT doc_id, term FROM raw_all WHERE term NOT IN (SELECT word FROM stop)),
+kept AS (SELECT doc_id, term FROM kept_all WHERE doc_id IN (SELECT doc_id FROM ok)),
 train AS (SELECT * FROM ok WHERE doc_id % 5 <> 0),
-test AS (SELECT * FROM ok WHERE doc_id % 5 = 0),
+test AS ({targets}),
 {_vocab_on('train', 2, 0.9, 2000)},
 vsize AS (SELECT count(*) AS v FROM vocab),
 labels AS (SELECT label, count(*) AS n_c FROM train GROUP BY label),
@@ -85,7 +92,7 @@ theta AS (
   SELECT l.label, v.term_id, v.term, ln(coalesce(cw.cnt, 0) + 1) - ln(total.total + vsize.v) AS log_theta
   FROM labels l CROSS JOIN vocab v CROSS JOIN vsize JOIN total USING (label)
   LEFT JOIN cw ON cw.label = l.label AND cw.term_id = v.term_id),
-dcount AS (SELECT k.doc_id, v.term_id, count(*) AS n FROM kept k JOIN test USING (doc_id) JOIN vocab v USING (term) GROUP BY 1, 2),
+dcount AS (SELECT k.doc_id, v.term_id, count(*) AS n FROM kept_all k JOIN test USING (doc_id) JOIN vocab v USING (term) GROUP BY 1, 2),
 score AS (
   SELECT t.doc_id, p.label AS cand, p.log_prior + coalesce(sum(d.n * th.log_theta), 0) AS s
   FROM test t CROSS JOIN prior p
