@@ -65,22 +65,28 @@ def _is_auto(value: float | None) -> bool:
 
 
 @F.udf(VectorUDT())
-def _pack(size, entries):
-    entries = entries or []
-    return SparseVector(size, [e[0] for e in entries], [float(e[1]) for e in entries])
+def _pack(size, indices, values):
+    return SparseVector(size, indices or [], values or [])
 
 
 def pack_vectors(doc_ids: DataFrame, vectors: DataFrame, vocab_size: int, partitions: int | None = None) -> DataFrame:
     """(doc_id, features, n_terms) for every document; all-zero vectors for those without terms.
 
-    Rows are hash-partitioned and sorted by doc_id so that a seeded fit sees
-    the same partitioning and order every time.
+    Entries are gathered per document (at most one per vocabulary term) and
+    handed to a small Python function as two primitive arrays; it only wraps
+    them as a sparse vector.  Rows are hash-partitioned and sorted by doc_id so
+    that a seeded fit sees the same partitioning and order every time.
     """
-    entries = vectors.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("term_id", "n"))).alias("entries"))
+    entries = vectors.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("term_id", "n"))).alias("e"))
+    entries = entries.select(
+        "doc_id",
+        F.transform("e", lambda x: x["term_id"]).alias("idx"),
+        F.transform("e", lambda x: x["n"].cast("double")).alias("val"),
+    )
     packed = doc_ids.join(entries, "doc_id", "left").select(
         "doc_id",
-        _pack(F.lit(vocab_size), "entries").alias("features"),
-        F.coalesce(F.size("entries"), F.lit(0)).alias("n_terms"),
+        _pack(F.lit(vocab_size), "idx", "val").alias("features"),
+        F.coalesce(F.size("idx"), F.lit(0)).alias("n_terms"),
     )
     n = partitions or doc_ids.sparkSession.sparkContext.defaultParallelism
     return packed.repartition(n, "doc_id").sortWithinPartitions("doc_id").persist(StorageLevel.MEMORY_AND_DISK)
@@ -118,33 +124,32 @@ def train(features: DataFrame, settings: LdaSettings, n_docs: int, checkpoint_di
             sc.setCheckpointDir(previous)
 
 
-def topic_term_values(spark: SparkSession, model: LDAModel) -> DataFrame:
-    """(topic, term_id, value) of the fitted topic matrix.
+def topic_weights(model: LDAModel) -> DataFrame:
+    """(topic, term_id, weight): every term's weight in every topic, summing to 1 per topic.
 
-    For expectation-maximisation `value` is the expected count of the term in
-    the topic; for the online optimizer it is the variational parameter.  The
-    matrix is vocabulary x k and MLlib keeps it on the driver, so it is
-    bounded by the vocabulary size.
+    Taken from MLlib's `describeTopics` over the whole vocabulary, so the table
+    is built on the JVM; for expectation-maximisation a weight is the term's
+    expected count over the topic's total, for online the variational
+    parameter over its total.
     """
-    import numpy as np
-    import pandas as pd
-
-    matrix = model.topicsMatrix().toArray()
-    v, k = matrix.shape
-    pdf = pd.DataFrame(
-        {
-            "topic": np.tile(np.arange(k, dtype=np.int32), v),
-            "term_id": np.repeat(np.arange(v, dtype=np.int32), k),
-            "value": matrix.reshape(-1).astype(np.float64),
-        }
-    )
-    return spark.createDataFrame(pdf, "topic int, term_id int, value double")
+    described = model.describeTopics(model.vocabSize())
+    return described.select(
+        F.col("topic").cast("int").alias("topic"),
+        F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("pos", "p"),
+    ).select("topic", F.col("p.termIndices").cast("int").alias("term_id"), F.col("p.termWeights").alias("weight"))
 
 
-def normalise_topics(values: DataFrame) -> DataFrame:
-    """(topic, term_id, weight): each value divided by its topic's total (k totals, broadcast)."""
-    totals = values.groupBy("topic").agg(F.sum("value").alias("total"))
-    return values.join(F.broadcast(totals), "topic").select("topic", "term_id", (F.col("value") / F.col("total")).alias("weight"))
+def topic_totals(model: LDAModel) -> list[float]:
+    """Each topic's total over the vocabulary: k numbers from the vocabulary x k topic matrix."""
+    return [float(x) for x in model.topicsMatrix().toArray().sum(axis=0)]
+
+
+def expected_counts(model: LDAModel) -> DataFrame:
+    """(topic, term_id, expected_count) of an expectation-maximisation model."""
+    totals = F.array(*[F.lit(t) for t in topic_totals(model)])
+    return topic_weights(model).select(
+        "topic", "term_id", (F.col("weight") * F.element_at(totals, F.col("topic") + 1)).alias("expected_count")
+    )
 
 
 def top_terms(weights: DataFrame, n: int = 10) -> DataFrame:

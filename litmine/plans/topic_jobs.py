@@ -49,11 +49,11 @@ class TopicRun:
     preprocess_seconds: float
     train_seconds: float
 
-    def values(self) -> DataFrame:
-        return tp.topic_term_values(self.features.sparkSession, self.model)
+    def expected_counts(self) -> DataFrame:
+        return tp.expected_counts(self.model)
 
     def weights(self) -> DataFrame:
-        return tp.normalise_topics(self.values())
+        return tp.topic_weights(self.model)
 
     def top_terms(self, n: int = TERMS_PER_TOPIC) -> DataFrame:
         return tp.top_terms(self.weights(), n)
@@ -117,7 +117,7 @@ def fit_articles(spark: SparkSession, data_dir: str, settings: tp.LdaSettings =
 
 def lda_em(spark: SparkSession, data_dir: str) -> DataFrame:
     """(topic, term_id, expected_count) of the default expectation-maximisation fit."""
-    return fit_articles(spark, data_dir).values().withColumnRenamed("value", "expected_count")
+    return fit_articles(spark, data_dir).expected_counts()
 
 
 def lda_online(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +128,7 @@ def lda_online(spark: SparkSession, data_dir: str) -> DataFrame:
 def lda_tuned(spark: SparkSession, data_dir: str, doc_concentration: float = 1.1, topic_concentration: float = 1.1) -> DataFrame:
     """Expectation-maximisation with explicit priors; invalid priors fail before training."""
     settings = replace(EM_DEFAULTS, doc_concentration=doc_concentration, topic_concentration=topic_concentration)
-    return fit_articles(spark, data_dir, settings).values().withColumnRenamed("value", "expected_count")
+    return fit_articles(spark, data_dir, settings).expected_counts()
 
 
 def lda_em_checkpointed(
@@ -137,7 +137,7 @@ def lda_em_checkpointed(
     """Expectation-maximisation writing checkpoints every `checkpoint_interval` iterations."""
     folder = checkpoint_dir or os.path.join(run_dir(spark, "lda_checkpoints"), "em")
     settings = replace(EM_DEFAULTS, max_iterations=max_iterations, checkpoint_interval=checkpoint_interval)
-    return fit_articles(spark, data_dir, settings, checkpoint_dir=folder).values().withColumnRenamed("value", "expected_count")
+    return fit_articles(spark, data_dir, settings, checkpoint_dir=folder).expected_counts()
 
 
 def avg_log_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -357,3 +357,18 @@ def held_out_log_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     n_tok = int(split.new_vectors.agg(F.coalesce(F.sum("n"), F.lit(0))).collect()[0][0])
     value = float(split.run.model.logPerplexity(split.new_features)) if n_tok > 0 else None
     return spark.createDataFrame([(split.n_new, n_tok, value)], "n_docs bigint, n_tokens bigint, log_perplexity double")
+
+
+def fit_text_table(spark: SparkSession, data_dir: str, table: str = "documents", settings: tp.LdaSettings = EM_DEFAULTS) -> TopicRun:
+    """The default job over any stored table of texts (doc_id, text): every row is a document."""
+    settings = settings.validated()
+    t0 = time.perf_counter()
+    docs = read_table(spark, data_dir, table).select("doc_id", "text").where(F.col("text").isNotNull())
+    docs = docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+    tokens = explode_tokens(kept_tokens(docs, "doc_id", "text", builtin_words()))
+    return fit(docs.select("doc_id"), tokens, settings, started=t0)
+
+
+def topic_model_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(topic, rank, term, weight): the default em job over the stored `documents` texts."""
+    return fit_text_table(spark, data_dir).described()

@@ -23,8 +23,12 @@ BODY_PIECE = 2  # pieces counted from 0: before the first marker, front, body
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file, line_no); rows repeated identically count once."""
-    return lines.select("file", "line_no", "line").dropDuplicates(["file", "line_no"])
+    """One row per (file, line_no); rows repeated identically count once.
+
+    Rows sharing (file, line_no) are identical copies, so a plain distinct (a
+    hash aggregation on the three columns) removes them.
+    """
+    return lines.select("file", "line_no", "line").distinct()
 
 
 def assemble_documents(lines: DataFrame) -> DataFrame:
