@@ -152,6 +152,12 @@ def expected_counts(model: LDAModel) -> DataFrame:
     )
 
 
+def normalise_topics(values: DataFrame) -> DataFrame:
+    """(topic, term_id, weight): each (topic, term_id, value) over its topic's total (k totals, broadcast)."""
+    totals = values.groupBy("topic").agg(F.sum("value").alias("total"))
+    return values.join(F.broadcast(totals), "topic").select("topic", "term_id", (F.col("value") / F.col("total")).alias("weight"))
+
+
 def top_terms(weights: DataFrame, n: int = 10) -> DataFrame:
     """(topic, rank, term_id, weight): the n heaviest terms per topic, ties by term_id."""
     from pyspark.sql import Window
