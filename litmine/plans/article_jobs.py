@@ -23,7 +23,7 @@ from litmine.plans.corpus import (
 )
 from litmine.session import read_table, run_dir
 from litmine.sources import articles
-from litmine.sinks import write_table
+from litmine.sinks import VersionedTable, write_table
 
 DEFAULT_GLOB = "s3a://oa-corpus-landing/oa_comm/M-R/Mol_Cell_Rep*/*.txt"
 
@@ -184,19 +184,18 @@ def approx_heavy_terms(spark: SparkSession, data_dir: str, phi: float = 0.001) -
 
 
 def export_corpus_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write numbered vectors, vocabulary and summary; return the vectors read back.
+    """Write numbered vectors, document index, vocabulary and summary; return the vectors read back.
 
-    Each table is written whole (overwrite) and only read once its commit
-    marker exists, so a stopped run never leaves partial rows behind.
+    Each table is a versioned snapshot below `out_dir`: a run commits a new
+    version of every table, so a stopped run leaves no partial rows and a
+    rerun replaces the tables whole.
     """
-    from litmine.sinks import read_committed
-
     src, corpus = article_corpus(spark, data_dir)
     out = out_dir or run_dir(spark, "corpus_export")
     index = number_rows(corpus.doc_ids, [F.asc("doc_id")], "doc_index")
     numbered = corpus.vectors.join(index, "doc_id").select("doc_index", "term_id", "n")
-    write_table(numbered, os.path.join(out, "vectors"))
-    write_table(index, os.path.join(out, "documents"))
-    write_table(corpus.vocab, os.path.join(out, "vocabulary"))
-    write_table(corpus.summary(), os.path.join(out, "summary"))
-    return read_committed(spark, os.path.join(out, "vectors"))
+    tables = {"documents": index, "vocabulary": corpus.vocab, "summary": corpus.summary(), "vectors": numbered}
+    for name, df in tables.items():
+        t = VersionedTable(spark, os.path.join(out, name))
+        t.write(df, t.next_version())
+    return VersionedTable(spark, os.path.join(out, "vectors")).read()
