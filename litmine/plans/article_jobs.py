@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litmine.functions.stopwords import builtin_words
-from litmine.functions.text import clean_text, glob_regex, tokenize
+from litmine.functions.text import clean_text, glob_regex
 from litmine.operators import sketches
 from litmine.operators import vocabulary as voc
 from litmine.operators.numbering import number_rows
@@ -139,7 +139,7 @@ def doc_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     words = builtin_words()
     from litmine.functions.stopwords import remove_stopwords
 
-    raw = src.pieces.select(F.col("file").alias("doc_id"), tokenize(clean_text("piece")).alias("raw"))
+    raw = src.raw_tokens()
     with_kept = remove_stopwords(raw.withColumn("n_raw", F.size("raw")), words, input_col="raw", output_col="kept")
     per_doc = with_kept.groupBy("doc_id").agg(F.sum("n_raw").alias("n_raw"), F.sum(F.size("kept")).alias("n_kept"))
     vocab_counts = corpus.vectors.groupBy("doc_id").agg(F.sum("n").alias("n_vocab"), F.count(F.lit(1)).alias("n_distinct"))

@@ -98,15 +98,21 @@ class ArticleInput:
 
     distinct: DataFrame
     layout: DataFrame
+    layout_rows: int
     pieces: DataFrame  # (file, line_no, piece) of every body section
     doc_ids: DataFrame  # (doc_id)
 
+    def raw_tokens(self) -> DataFrame:
+        """(doc_id, line_no, raw): tokens of every body line before stop-word removal."""
+        return articles.section_tokens(self.distinct, self.layout, self.layout_rows).withColumnRenamed("file", "doc_id").withColumnRenamed("tokens", "raw")
+
 
 def article_input(lines: DataFrame) -> ArticleInput:
     distinct = articles.distinct_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     layout = articles.marker_layout(distinct).persist(StorageLevel.MEMORY_AND_DISK)
-    pieces = articles.section_pieces(lines, layout, distinct)
-    return ArticleInput(distinct, layout, pieces, articles.document_ids(layout))
+    layout_rows = layout.count()
+    pieces = articles.section_pieces(lines, layout, distinct, layout_rows)
+    return ArticleInput(distinct, layout, layout_rows, pieces, articles.document_ids(layout))
 
 
 def article_tokens(src: ArticleInput, words: list[str]) -> DataFrame:
@@ -116,7 +122,7 @@ def article_tokens(src: ArticleInput, words: list[str]) -> DataFrame:
     so a line boundary is whitespace and the tokens equal those of the joined
     section.
     """
-    toks = kept_tokens(src.pieces, "file", "piece", words)
+    toks = remove_stopwords(src.raw_tokens().select("doc_id", F.col("raw").alias("tokens")), words)
     return explode_tokens(toks)
 
 

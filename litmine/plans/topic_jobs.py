@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from litmine.functions.stopwords import builtin_words
-from litmine.functions.text import clean_text
 from litmine.operators import topics as tp
 from litmine.operators import vocabulary as voc
 from litmine.plans.corpus import (

@@ -17,10 +17,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from litmine.functions.text import clean_text, is_blank, marker_count, section_piece
+from litmine.functions.text import clean_text, is_blank, marker_count, section_piece, tokenize
 
 BODY_PIECE = 2  # pieces counted from 0: before the first marker, front, body
 
+# A marker layout of at most this many files is broadcast to the body-line join;
+# a longer one is joined by shuffle, where adaptive execution splits hot files.
+BROADCAST_LAYOUT_FILES = 200_000
+
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (file, line_no); rows repeated identically count once.
@@ -74,7 +78,14 @@ def marker_layout(distinct: DataFrame) -> DataFrame:
     )
 
 
-def section_pieces(lines: DataFrame, layout: DataFrame | None = None, distinct: DataFrame | None = None) -> DataFrame:
+def _bodies(layout: DataFrame, layout_rows: int | None) -> DataFrame:
+    bodies = layout.where(F.col("n_markers") >= BODY_PIECE).select("file", "start_line", "start_piece", "end_line")
+    return F.broadcast(bodies) if layout_rows is not None and layout_rows <= BROADCAST_LAYOUT_FILES else bodies
+
+
+def section_pieces(
+    lines: DataFrame, layout: DataFrame | None = None, distinct: DataFrame | None = None, layout_rows: int | None = None
+) -> DataFrame:
     """Body section of every article as (file, line_no, piece), one row per line in it.
 
     Files with fewer than two markers have no rows.  A file whose body is
@@ -82,7 +93,7 @@ def section_pieces(lines: DataFrame, layout: DataFrame | None = None, distinct:
     """
     distinct = distinct if distinct is not None else distinct_lines(lines)
     layout = layout if layout is not None else marker_layout(distinct)
-    bodies = layout.where(F.col("n_markers") >= BODY_PIECE).select("file", "start_line", "start_piece", "end_line")
+    bodies = _bodies(layout, layout_rows)
     inside = (F.col("line_no") >= F.col("start_line")) & (
         F.col("end_line").isNull() | (F.col("line_no") <= F.col("end_line"))
     )
@@ -94,6 +105,33 @@ def section_pieces(lines: DataFrame, layout: DataFrame | None = None, distinct:
     )
 
 
+def section_tokens(distinct: DataFrame, layout: DataFrame, layout_rows: int | None = None) -> DataFrame:
+    """(file, line_no, tokens): cleaned, lower-cased tokens of every body line, before stop words.
+
+    Lines without a marker, nearly all of them, are cleaned and tokenised
+    where they already are, evenly spread by the deduplication; only lines
+    holding a marker carry their text to the join and are cut there.  With a
+    counted layout of bounded size the layout is broadcast, so no line moves.
+    """
+    m = marker_count("line")
+    pre = distinct.select(
+        "file",
+        "line_no",
+        F.when(m == 0, tokenize(clean_text("line"))).alias("plain"),
+        F.when(m > 0, F.col("line")).alias("marked"),
+    )
+    inside = (F.col("line_no") >= F.col("start_line")) & (
+        F.col("end_line").isNull() | (F.col("line_no") <= F.col("end_line"))
+    )
+    piece_index = F.when(F.col("line_no") == F.col("start_line"), F.col("start_piece")).otherwise(F.lit(0))
+    cut = tokenize(clean_text(section_piece("marked", piece_index)))
+    return (
+        pre.join(_bodies(layout, layout_rows), "file")
+        .where(inside)
+        .select("file", "line_no", F.coalesce("plain", cut).alias("tokens"))
+    )
+
+
 def document_ids(layout: DataFrame) -> DataFrame:
     """The documents: one `doc_id` (the file URI) per file with a body section."""
     return layout.where(F.col("n_markers") >= BODY_PIECE).select(F.col("file").alias("doc_id"))
@@ -108,8 +146,14 @@ def section_text(pieces: DataFrame) -> DataFrame:
 
 
 def corpus_text(lines: DataFrame) -> DataFrame:
-    """Cleaned article documents (doc_id, text): body sections, cleaned."""
-    return section_text(section_pieces(lines)).select("doc_id", clean_text("section").alias("text"))
+    """Cleaned article documents (doc_id, text): body sections, cleaned.
+
+    The marker layout is counted first so that a bounded one is broadcast.
+    """
+    distinct = distinct_lines(lines)
+    layout = marker_layout(distinct).persist()
+    pieces = section_pieces(lines, layout, distinct, layout.count())
+    return section_text(pieces).select("doc_id", clean_text("section").alias("text"))
 
 
 def section_audit(lines: DataFrame) -> DataFrame:

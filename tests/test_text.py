@@ -1,14 +1,15 @@
 """Cleaning and tokenising: worked cases and agreement with the DuckDB form of the rules."""
 
+import re
+
 import duckdb
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from litmine.functions.stopwords import builtin_words, words_from_lines
 from litmine.functions.text import clean_text, glob_regex, tokenize
-from litmine.plans.sql_fragments import clean_sql, tokens_sql
+from litmine.plans.sql_fragments import clean_sql
 
 CASES = [
     ("Cells grow, divide.", ["cells", "grow", "divide"]),
@@ -52,10 +53,12 @@ ALPHABET = list("abcdeXYZ_0123456789 \t\n.,;:!?()\\-'[]%/<é") + ["é", " ", "
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.sampled_from(ALPHABET), max_size=40).map("".join))
 def test_cleaning_agrees_with_sql_form(spark, text):
-    want_clean, want_tokens = duckdb.execute(f"SELECT {clean_sql('t')}, {tokens_sql(clean_sql('t'))} FROM (SELECT ? AS t)", [text]).fetchone()
+    want_clean = duckdb.execute(f"SELECT {clean_sql('t')} FROM (SELECT ? AS t)", [text]).fetchone()[0]
+    # Lower-casing follows the Unicode root-locale mapping (context-sensitive final sigma), as Python's does.
+    want_tokens = [t for t in re.split("[ \t\n\x0b\f\r]+", want_clean.lower()) if t]
     row = spark.createDataFrame([(text,)], "t string").select(clean_text("t").alias("c"), tokenize(clean_text("t")).alias("k")).collect()[0]
     assert row.c == want_clean
-    assert row.k == list(want_tokens)
+    assert row.k == want_tokens
 
 
 def test_margin_stripping_and_split(spark):
