@@ -87,5 +87,21 @@ def glob_regex(glob: str) -> str:
     return "^" + "".join(out) + "$"
 
 
+def glob_prefix(glob: str) -> str:
+    """The literal start of a glob, before its first wildcard."""
+    cut = [i for i in (glob.find("*"), glob.find("?")) if i >= 0]
+    return glob[: min(cut)] if cut else glob
+
+
+def matches_glob(col: Column | str, glob: str) -> Column:
+    """True where the whole value matches `glob`.
+
+    The literal prefix is tested first with `startswith`, which Spark pushes
+    down to the Parquet reader, so row groups outside it are skipped.
+    """
+    c = _col(col)
+    return c.startswith(glob_prefix(glob)) & c.rlike(glob_regex(glob))
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c

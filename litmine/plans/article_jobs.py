@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litmine.functions.stopwords import builtin_words
-from litmine.functions.text import clean_text, glob_regex
+from litmine.functions.text import clean_text, matches_glob
 from litmine.operators import sketches
 from litmine.operators import vocabulary as voc
 from litmine.operators.numbering import number_rows
@@ -58,7 +58,7 @@ def select_articles_by_glob(spark: SparkSession, data_dir: str, glob: str = DEFA
 
     The filter runs on the stored lines, before any assembly.
     """
-    lines = _lines(spark, data_dir).where(F.col("file").rlike(glob_regex(glob)))
+    lines = _lines(spark, data_dir).where(matches_glob("file", glob))
     return articles.corpus_text(lines)
 
 

@@ -204,15 +204,15 @@ def top_documents_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_documents(document_topics(spark, data_dir))
 
 
-def _listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The file listing, one row per file (rows with one file are identical)."""
-    return read_table(spark, data_dir, "article_manifest").dropDuplicates(["file"])
+def _listing(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
+    """The listed files with the given columns, one row per file (rows with one file are identical)."""
+    return read_table(spark, data_dir, "article_manifest").select("file", *cols).distinct()
 
 
 def journal_topic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """(journal, topic, n_docs, mean_weight): average topic mixture of each journal's documents."""
     doc_topics = document_topics(spark, data_dir)
-    journals = _listing(spark, data_dir).where(F.col("journal").isNotNull()).select(F.col("file").alias("doc_id"), "journal")
+    journals = _listing(spark, data_dir, "journal").where(F.col("journal").isNotNull()).withColumnRenamed("file", "doc_id")
     return (
         doc_topics.join(journals, "doc_id")
         .groupBy("journal", "topic")
@@ -224,7 +224,7 @@ def topic_trends_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """(year, topic, n_docs, mean_weight): average topic mixture per UTC year of last update."""
     doc_topics = document_topics(spark, data_dir)
     years = (
-        _listing(spark, data_dir)
+        _listing(spark, data_dir, "updated_at")
         .where(F.col("updated_at").isNotNull())
         .select(F.col("file").alias("doc_id"), F.year(utc_wallclock(F.col("updated_at"), spark)).cast("int").alias("year"))
     )
