@@ -15,6 +15,8 @@ from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from litmine.operators.vocabulary import term_lookup
+
 
 @dataclass
 class LabelledModel:
@@ -40,7 +42,7 @@ def predict(m: LabelledModel, features: DataFrame) -> DataFrame:
     )
 
 
-def parameters(spark: SparkSession, m: LabelledModel, vocab: DataFrame) -> DataFrame:
+def parameters(spark: SparkSession, m: LabelledModel, vocab: DataFrame, vocab_rows: int | None = None) -> DataFrame:
     """(label, term, log_prior, log_theta) for every label and vocabulary term.
 
     The fitted matrices are labels x vocabulary and live on the driver in
@@ -61,7 +63,7 @@ def parameters(spark: SparkSession, m: LabelledModel, vocab: DataFrame) -> DataF
         }
     )
     table = spark.createDataFrame(pdf, "label string, term_id int, log_prior double, log_theta double")
-    return table.join(F.broadcast(vocab.select("term_id", "term")), "term_id").select("label", "term", "log_prior", "log_theta")
+    return table.join(term_lookup(vocab, vocab_rows), "term_id").select("label", "term", "log_prior", "log_theta")
 
 
 def per_class_metrics(predictions: DataFrame, label_col: str = "label") -> DataFrame:

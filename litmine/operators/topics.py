@@ -18,6 +18,8 @@ from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from litmine.operators.vocabulary import term_lookup
+
 ALGORITHMS = ("em", "online")
 AUTO = -1.0  # a prior of -1 lets the optimizer choose it
 
@@ -172,9 +174,7 @@ def top_terms(weights: DataFrame, n: int = 10) -> DataFrame:
 
 def decode(topics: DataFrame, vocab: DataFrame, vocab_rows: int | None = None) -> DataFrame:
     """Replace term ids with words; the vocabulary is broadcast when bounded."""
-    terms = vocab.select("term_id", "term")
-    if vocab_rows is not None and vocab_rows <= 2_000_000:
-        terms = F.broadcast(terms)
+    terms = term_lookup(vocab, vocab_rows, ("term_id", "term"))
     cols = [c for c in topics.columns if c != "term_id"]
     out = topics.join(terms, "term_id")
     order = [c for c in ("topic", "rank", "term_id", "term", "weight") if c in out.columns]

@@ -83,16 +83,19 @@ def require_terms(vocab: DataFrame) -> int:
     return n
 
 
+def term_lookup(vocab: DataFrame, vocab_rows: int | None, cols: tuple[str, ...] = ("term", "term_id")) -> DataFrame:
+    """The vocabulary's lookup columns, marked for broadcast only when its counted size is within the limit."""
+    terms = vocab.select(*cols)
+    return F.broadcast(terms) if vocab_rows is not None and vocab_rows <= BROADCAST_VOCAB_ROWS else terms
+
+
 def count_vectors(counts: DataFrame, vocab: DataFrame, vocab_rows: int) -> DataFrame:
     """(doc_id, term_id, n) for vocabulary terms only; other tokens are ignored.
 
     The vocabulary is broadcast when its size (`vocab_rows`, already counted)
     is within the broadcast limit; otherwise both sides shuffle on the term.
     """
-    terms = vocab.select("term", "term_id")
-    if vocab_rows <= BROADCAST_VOCAB_ROWS:
-        terms = F.broadcast(terms)
-    return counts.join(terms, "term").select("doc_id", "term_id", "n")
+    return counts.join(term_lookup(vocab, vocab_rows), "term").select("doc_id", "term_id", "n")
 
 
 def corpus_summary(n_docs: int, vocab_size: int, vectors: DataFrame) -> DataFrame:

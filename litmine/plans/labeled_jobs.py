@@ -105,7 +105,7 @@ def preprocess_corpus(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = out_dir or run_dir(spark, "labeled_corpus")
     write_table(corpus.vocab, os.path.join(out, "vocabulary"))
     write_table(corpus.summary(), os.path.join(out, "summary"))
-    terms = F.broadcast(corpus.vocab.select("term_id", "term"))
+    terms = voc.term_lookup(corpus.vocab, corpus.vocab_rows)
     return corpus.vectors.join(terms, "term_id").select("doc_id", "term_id", "term", "n")
 
 
@@ -165,4 +165,4 @@ def classifier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def naive_bayes_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """(label, term, log_prior, log_theta) of the fitted classifier."""
     run = classification(spark, data_dir)
-    return nb.parameters(spark, run.model, run.corpus.vocab)
+    return nb.parameters(spark, run.model, run.corpus.vocab, run.corpus.vocab_rows)
