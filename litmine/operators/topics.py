@@ -201,3 +201,27 @@ def avg_log_likelihood(model: LDAModel, n_docs: int) -> float | None:
     if isinstance(model, DistributedLDAModel):
         return float(model.trainingLogLikelihood()) / n_docs
     return None
+
+
+def umass_coherence(top: DataFrame, vectors: DataFrame, vocab: DataFrame) -> DataFrame:
+    """(topic, coherence): UMass coherence of each topic's top terms (Mimno et al., 2011).
+
+    For top terms v_1..v_M by rank, coherence = sum over m > l of
+    log((D(v_m, v_l) + 1) / D(v_l)), with D the number of documents holding
+    the term(s).  Each (document, top term) row meets only the higher-ranked
+    terms of the same topics (at most M - 1 per topic), so the work grows
+    linearly with the corpus; the pair list itself is k x M(M-1)/2 rows.
+    """
+    later = top.select("topic", F.col("rank").alias("r_later"), F.col("term_id").alias("later"))
+    earlier = top.select("topic", F.col("rank").alias("r_earlier"), F.col("term_id").alias("earlier"))
+    pairs = later.join(earlier, "topic").where(F.col("r_later") > F.col("r_earlier")).select("topic", "later", "earlier")
+    top_ids = F.broadcast(top.select("term_id").distinct())
+    presence = vectors.select("doc_id", "term_id").join(top_ids, "term_id")
+    expanded = presence.join(F.broadcast(pairs), presence["term_id"] == pairs["later"]).select("doc_id", "topic", "later", "earlier")
+    both = expanded.join(
+        presence.select("doc_id", F.col("term_id").alias("earlier")), ["doc_id", "earlier"]
+    ).groupBy("topic", "later", "earlier").agg(F.count(F.lit(1)).alias("co"))
+    dfs = F.broadcast(vocab.select(F.col("term_id").alias("earlier"), F.col("df").alias("d_earlier")).join(top_ids.withColumnRenamed("term_id", "earlier"), "earlier"))
+    scored = pairs.join(both, ["topic", "later", "earlier"], "left").join(dfs, "earlier")
+    term = F.log((F.coalesce(F.col("co"), F.lit(0)) + 1) / F.col("d_earlier"))
+    return scored.groupBy("topic").agg(F.sum(term).alias("coherence"))

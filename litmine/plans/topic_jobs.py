@@ -371,3 +371,9 @@ def fit_text_table(spark: SparkSession, data_dir: str, table: str = "documents",
 def topic_model_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """(topic, rank, term, weight): the default em job over the stored `documents` texts."""
     return fit_text_table(spark, data_dir).described()
+
+
+def topic_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(topic, coherence): UMass coherence of the ten heaviest terms of each em topic (higher is better)."""
+    run = fit_articles(spark, data_dir)
+    return tp.umass_coherence(run.top_terms(), run.corpus.vectors, run.corpus.vocab)

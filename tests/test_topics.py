@@ -95,3 +95,27 @@ def test_invalid_settings_fail_before_training(settings):
 def test_valid_priors():
     assert tp.LdaSettings(algorithm="ONLINE", doc_concentration=0.0).validated().algorithm == "online"
     assert tp.LdaSettings(doc_concentration=1.1, topic_concentration=-1).validated().k == 20
+
+
+def test_umass_coherence_matches_direct_count(spark):
+    import math
+
+    ids, tokens = planted(spark, n=60)
+    run = fit(ids, tokens, tp.LdaSettings(k=2, max_iterations=10), vocab_size=100, min_df=1, max_df=1.0 - 1e-9)
+    top = run.top_terms(5)
+    got = {r.topic: r.coherence for r in tp.umass_coherence(top, run.corpus.vectors, run.corpus.vocab).collect()}
+    docs = {}
+    for r in run.corpus.vectors.collect():
+        docs.setdefault(r.doc_id, set()).add(r.term_id)
+    ranked = {}
+    for r in top.collect():
+        ranked.setdefault(r.topic, []).append((r.rank, r.term_id))
+    for topic, items in ranked.items():
+        terms = [t for _, t in sorted(items)]
+        want = 0.0
+        for m in range(1, len(terms)):
+            for l in range(m):
+                d_l = sum(1 for s in docs.values() if terms[l] in s)
+                d_ml = sum(1 for s in docs.values() if terms[l] in s and terms[m] in s)
+                want += math.log((d_ml + 1) / d_l)
+        assert math.isclose(got[topic], want, rel_tol=1e-12)
