@@ -159,12 +159,13 @@ def corpus_text(lines: DataFrame) -> DataFrame:
 def section_audit(lines: DataFrame) -> DataFrame:
     """Per stored file: line counts, marker count and whether a usable body exists."""
     distinct = distinct_lines(lines)
-    layout = marker_layout(distinct)
+    layout = marker_layout(distinct).persist()
+    layout_rows = layout.count()
     counts = lines.groupBy("file").agg(
         F.countDistinct("line_no").alias("n_lines"), F.count(F.lit(1)).alias("n_rows")
     )
     blank = (
-        section_pieces(lines, layout, distinct)
+        section_pieces(lines, layout, distinct, layout_rows)
         .groupBy("file")
         .agg(F.bool_and(is_blank("piece")).alias("blank"))
     )
