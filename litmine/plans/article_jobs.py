@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litmine.functions.stopwords import builtin_words
+from litmine.functions.stopwords import builtin_words, remove_stopwords
 from litmine.functions.text import clean_text, matches_glob
 from litmine.operators import sketches
 from litmine.operators import vocabulary as voc
@@ -137,8 +137,6 @@ def doc_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: raw tokens, tokens after stop words, vocabulary tokens, distinct vocabulary terms."""
     src, corpus = article_corpus(spark, data_dir)
     words = builtin_words()
-    from litmine.functions.stopwords import remove_stopwords
-
     raw = src.raw_tokens()
     with_kept = remove_stopwords(raw.withColumn("n_raw", F.size("raw")), words, input_col="raw", output_col="kept")
     per_doc = with_kept.groupBy("doc_id").agg(F.sum("n_raw").alias("n_raw"), F.sum(F.size("kept")).alias("n_kept"))
