@@ -102,9 +102,17 @@ class ArticleInput:
     pieces: DataFrame  # (file, line_no, piece) of every body section
     doc_ids: DataFrame  # (doc_id)
 
+    _raw: DataFrame | None = None
+
     def raw_tokens(self) -> DataFrame:
-        """(doc_id, line_no, raw): tokens of every body line before stop-word removal."""
-        return articles.section_tokens(self.distinct, self.layout, self.layout_rows).withColumnRenamed("file", "doc_id").withColumnRenamed("tokens", "raw")
+        """(doc_id, line_no, raw): tokens of every body line before stop-word removal.
+
+        Computed once per input and persisted, since cleaning is the costly step.
+        """
+        if self._raw is None:
+            raw = articles.section_tokens(self.distinct, self.layout, self.layout_rows)
+            self._raw = raw.withColumnRenamed("file", "doc_id").withColumnRenamed("tokens", "raw").persist(StorageLevel.MEMORY_AND_DISK)
+        return self._raw
 
 
 def article_input(lines: DataFrame) -> ArticleInput:
