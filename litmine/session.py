@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -30,22 +31,19 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The folder every executor can reach, from `spark.checkpoint.dir`.
+    """The folder every executor can reach: `spark.checkpoint.dir`, or the checkpoint folder that the context already has.
 
-    On a local master an unset setting is filled with a fresh temporary folder;
-    on a cluster it must be set by the caller, since a machine-local folder
-    would not be seen by the other executors.
+    On a local master without either, a fresh temporary folder becomes the context's checkpoint folder; on a cluster
+    the caller must name one, since the other executors would not see a machine-local folder.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
+    context = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
         path = tempfile.mkdtemp(prefix="litmine-")
-        spark.conf.set(CHECKPOINT_CONF, path)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(path)
     return path
 
 
@@ -59,13 +57,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise `df` in the shared checkpoint folder and continue from there,
-    so executor loss never re-runs the plan above it."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def utc_wallclock(col, spark: SparkSession):
     """The UTC wall-clock reading of a timestamp column, whatever the session time zone."""
     from pyspark.sql import functions as F
