@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from litmine.llm.credentials import BASE_KINDS, find_credentials
+from litmine.llm.decontamination import find_contamination
 from litmine.llm.line_dedup import dedup_lines
 from litmine.llm.near_duplicates import near_duplicates
+from litmine.llm.span_dedup import remove_repeated_spans
 from litmine.session import read_table
 
 
@@ -15,6 +18,37 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_lines(read_table(spark, data_dir, "documents")).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many of its words stand in a ten-word passage of a benchmark item, and which items those are."""
+    found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated")
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier document, or an earlier place in it, holds already."""
+    return remove_repeated_spans(read_table(spark, data_dir, "documents"))
+
+
+def credential_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its credentials by kind, their places, and those whose value few sources share.
+
+    Each document counts as a repository and its source as the owner.
+    """
+    spans = find_credentials(read_table(spark, data_dir, "documents"))
+    base = F.filter("spans", lambda s: s.rank < len(BASE_KINDS))
+    kinds = F.col("spans.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS]
+    live = F.size(F.filter("spans", lambda s: s.live)).cast("long").alias("n_live")
+    return spans.select("doc_id", *counts, F.sha2(_told(base), 256).alias("base_sha256"), _told(F.col("spans")).alias("spans"), live)
+
+
+def _told(spans: Column) -> Column:
+    """Spans as kind:start:stop, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.stop)), ",")
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 hundredths of their three-word shingles; one document of each group is kept."""
     return near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3, min_percent=85)
