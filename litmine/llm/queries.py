@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from litmine.llm.credentials import BASE_KINDS, find_credentials
 from litmine.llm.decontamination import find_contamination
+from litmine.llm.language_id import identify_languages, learn_languages
 from litmine.llm.line_dedup import dedup_lines
 from litmine.llm.near_duplicates import near_duplicates
+from litmine.llm.neighbours import nearest_neighbours
 from litmine.llm.span_dedup import remove_repeated_spans
 from litmine.session import read_table
 
@@ -49,6 +51,19 @@ def _told(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.stop)), ",")
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learnt from the labels of three quarters of them; the rest is held out."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    found = identify_languages(documents, learn_languages(documents.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth embedding."""
+    return nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 hundredths of their three-word shingles; one document of each group is kept."""
     return near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3, min_percent=85)
