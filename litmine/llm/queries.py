@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +13,10 @@ from litmine.llm.language_id import identify_languages, learn_languages
 from litmine.llm.line_dedup import dedup_lines
 from litmine.llm.near_duplicates import near_duplicates
 from litmine.llm.neighbours import nearest_neighbours
+from litmine.llm.piece_encoding import decode_pieces, encode_pieces
 from litmine.llm.span_dedup import remove_repeated_spans
-from litmine.session import read_table
+from litmine.llm.token_files import read_tokens, write_tokens
+from litmine.session import read_table, run_dir
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +32,13 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all documents as compressed token files and reads them back: each document's place, length and checksum."""
+    path = run_dir(spark, "token-files")
+    write_tokens(read_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), path)
+    return read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that an earlier document, or an earlier place in it, holds already."""
     return remove_repeated_spans(read_table(spark, data_dir, "documents"))
@@ -64,6 +75,14 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
 
 
+def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded in sentence pieces and decoded again: number of ids, and digests of the ids and the text."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    decoded = decode_pieces(encode_pieces(read_table(spark, data_dir, "documents"), model), model)
+    told = F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), told.alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 hundredths of their three-word shingles; one document of each group is kept."""
     return near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3, min_percent=85)
