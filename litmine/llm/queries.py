@@ -13,6 +13,7 @@ from litmine.llm.language_id import identify_languages, learn_languages
 from litmine.llm.line_dedup import dedup_lines
 from litmine.llm.near_duplicates import near_duplicates
 from litmine.llm.neighbours import nearest_neighbours
+from litmine.llm.ngram_scoring import score_texts
 from litmine.llm.piece_encoding import decode_pieces, encode_pieces
 from litmine.llm.span_dedup import remove_repeated_spans
 from litmine.llm.token_files import read_tokens, write_tokens
@@ -24,6 +25,12 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_lines(read_table(spark, data_dir, "documents")).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is to a model of nine tenths of them; the rest is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return score_texts(read_table(spark, data_dir, "documents"), ~held_out).withColumn("held_out", held_out)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many of its words stand in a ten-word passage of a benchmark item, and which items those are."""
     found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
