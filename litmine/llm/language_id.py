@@ -15,9 +15,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from litmine.llm.words import slices, utf8
+from litmine.llm.words import slices, utf8, with_results
 
 UNKNOWN = "und"
 #: The sample of a language: texts of so many rows at most, and so many letters of them together.
@@ -47,20 +46,20 @@ def learn_languages(labelled: DataFrame, text_column: str = "text", language_col
     return {r.lang: (np.frombuffer(r.moves, np.int32), r.letters) for r in sorted(learnt)}
 
 
-def identify_languages(documents: DataFrame, languages: dict[str, tuple[np.ndarray, int]], id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The likeliest language of every whole text: doc_id, lang_pred, score.
+def identify_languages(documents: DataFrame, languages: dict[str, tuple[np.ndarray, int]], text_column: str = "text") -> DataFrame:
+    """The rows with the likeliest language of their whole text, lang_pred, and its score, in place of any such columns.
 
     score is 0 where the two best languages are equally likely, and nears 1 as the second falls behind; ties go to the
     first by name. A text without any letter, or null, is UNKNOWN with score 0, and so is every text if no language was
-    learnt. One row comes out for each row, whatever its id.
+    learnt.
     """
-    rows = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    rows, schema = with_results(documents, text_column, text_column, "lang_pred string, score double")
     names = list(languages)
     shared = documents.sparkSession.sparkContext.broadcast([languages[name] for name in names])
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, found, scores = utf8(batch.column(1)), [], []
+            texts, found, scores = utf8(batch.column(0)), [], []
             for part in slices(texts):
                 codes, borders = symbols(texts[part])
                 costs = np.array([pieces(codes, borders, moves) * np.log2(letters + 1) for moves, letters in shared.value])
@@ -72,9 +71,9 @@ def identify_languages(documents: DataFrame, languages: dict[str, tuple[np.ndarr
                     order = np.argsort(costs[:, i], kind="stable")
                     found.append(names[order[0]])
                     scores.append(float(1 - costs[order[0], i] / costs[order[1], i]) if len(order) > 1 else 1.0)
-            yield pa.record_batch([batch.column(0), pa.array(found, pa.string()), pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"])
+            yield pa.record_batch([batch.column(1), pa.array(found, pa.string()), pa.array(scores, pa.float64())], schema.names)
 
-    return rows.mapInArrow(name, T.StructType([T.StructField("doc_id", rows.schema["doc_id"].dataType), *T.StructType.fromDDL("lang_pred string, score double")]))
+    return rows.select("text", "others").mapInArrow(name, schema).select("others.*", "lang_pred", "score")
 
 
 def symbols(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

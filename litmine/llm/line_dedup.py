@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from litmine.llm.words import WHITESPACE, utf8
+from litmine.llm.words import WHITESPACE, utf8, with_results
 
 #: UTF-8 takes up to four bytes a character, so a longer key has more characters than this many quarters.
 _BYTES_A_CHARACTER = 4
@@ -20,12 +20,13 @@ def dedup_lines(documents: DataFrame, id_column: str = "doc_id", text_column: st
     """Drop lines found in at least min_documents documents, except in the document with the smallest id.
 
     Lines are compared without white space at their ends and with A-Z in lower case; those with fewer than min_chars
-    characters always stay. Returns doc_id, text (the lines that stay, joined by newlines), n_lines and n_dropped.
+    characters always stay. Returns the rows with text_column holding the lines that stay, joined by newlines, and with
+    n_lines and n_dropped in place of any such columns.
 
     A null or empty text has one empty line and comes out empty. A row without an id keeps all its lines and isn't
     counted. Rows that repeat an id count as one document and lose the same lines. An empty table gives no rows.
     """
-    rows = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    rows, schema = with_results(documents, id_column, text_column, f"`{text_column}` string, n_lines long, n_dropped long")
     of_id = rows.schema["doc_id"].dataType
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,7 +41,7 @@ def dedup_lines(documents: DataFrame, id_column: str = "doc_id", text_column: st
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, before, dropped = [], [], []
-            for text, lost in zip(utf8(batch.column(1)), batch.column(2).to_pylist(), strict=True):
+            for text, lost in zip(utf8(batch.column(0)), batch.column(1).to_pylist(), strict=True):
                 before.append(text.count(b"\n") + 1)
                 kept = text.split(b"\n") if lost else []
                 if lost:
@@ -49,14 +50,12 @@ def dedup_lines(documents: DataFrame, id_column: str = "doc_id", text_column: st
                     text = b"\n".join(kept)
                 texts.append(text)
                 dropped.append(before[-1] - len(kept) if lost else 0)
-            yield pa.record_batch([batch.column(0), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(before, pa.int64()), pa.array(dropped, pa.int64())], ["doc_id", "text", "n_lines", "n_dropped"])
+            yield pa.record_batch([batch.column(2), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(before, pa.int64()), pa.array(dropped, pa.int64())], schema.names)
 
-    lines = rows.where("doc_id IS NOT NULL").mapInArrow(keys, T.StructType([T.StructField("doc_id", of_id), T.StructField("line_key", T.BinaryType())]))
+    lines = rows.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(keys, T.StructType([T.StructField("doc_id", of_id), T.StructField("line_key", T.BinaryType())]))
     shared = lines.groupBy("line_key").agg(F.count_distinct("doc_id").alias("n_documents"), F.min("doc_id").alias("keeper")).where(F.col("n_documents") >= min_documents)
     lost = lines.join(shared, "line_key").where("doc_id <> keeper").groupBy("doc_id").agg(F.collect_set("line_key").alias("lost"))
-    return rows.join(lost, "doc_id", "left").select("doc_id", "text", "lost").mapInArrow(
-        rebuild, T.StructType([T.StructField("doc_id", of_id), T.StructField("text", T.StringType()), T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())])
-    )
+    return rows.join(lost, "doc_id", "left").select("text", "lost", "others").mapInArrow(rebuild, schema).select("others.*", f"`{text_column}`", "n_lines", "n_dropped").select(*[f"`{c}`" for c in documents.columns if c not in schema.names[2:]], "n_lines", "n_dropped")
 
 
 def _key(line: bytes, min_chars: int) -> bytes | None:

@@ -12,6 +12,9 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 WHITESPACE = b"\t\n\x0b\x0c\r "
 SLICE_BYTES = 1 << 22
@@ -83,6 +86,17 @@ def _hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return found
 
 
+def with_results(frame: DataFrame, id_column: str, text_column: str, results: str) -> tuple[DataFrame, T.StructType]:
+    """The frame as doc_id, text and all columns in one struct but those that results replace, and the schema after that.
+
+    results is a column list such as 'score double'. The struct keeps other columns apart, whatever their names.
+    """
+    new = T.StructType.fromDDL(results)
+    others = [f"`{name}`" for name in frame.columns if name not in new.names]
+    rows = frame.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"), F.struct(*others).alias("others"))
+    return rows, T.StructType([rows.schema["others"], *new])
+
+
 def utf8(column: pa.Array) -> list[bytes]:
     """Texts of an Arrow column as bytes, nulls as empty."""
     return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
