@@ -8,8 +8,11 @@ Parquet as the container lets Spark commit, retry and split the files on any sto
 
 from __future__ import annotations
 
+import sys
+from array import array
 from collections.abc import Iterator
 from pathlib import Path
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +27,7 @@ from litmine.llm.words import slices, utf8
 
 #: Documents are added to a block until it has this many tokens.
 BLOCK_TOKENS = 1 << 19
-_CACHED_WORDS = 1 << 19
+_CACHED_WORDS = 1 << 20
 _CACHED_BYTES = 64
 
 
@@ -40,7 +43,7 @@ def write_tokens(documents: DataFrame, tokenizer_file: str, path: str, end_id: i
     spelled = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokens(Tokenizer.from_str(spelled.value))
+        words = WordTokens.of_process(spelled.value)
         end = np.array([end_id], words.kind).tobytes()
         for batch in batches:
             texts = utf8(batch.column(1))
@@ -115,7 +118,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
 
 class WordTokens(dict):
-    """Tokens of words, as bytes, kept because most words come again.
+    """Tokens of words, as bytes, kept because most words come again; the first _CACHED_WORDS of them.
 
     The tokenizer never joins text across a space, so a text has the tokens of its words. A comma or full stop after a
     letter is a word of its own to it, too.
@@ -123,20 +126,27 @@ class WordTokens(dict):
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.tokenizer, self.kind = tokenizer, _kind(tokenizer)
+        self.code = np.dtype(self.kind).char
+
+    @classmethod
+    def of_process(cls, spelled: str) -> WordTokens:
+        """The words of this worker process, which runs one task after another; another tokenizer starts them anew."""
+        state = sys.modules.setdefault("litmine_worker_state", ModuleType("litmine_worker_state"))
+        if getattr(state, "spelled", None) != spelled:
+            state.spelled, state.words = spelled, cls(Tokenizer.from_str(spelled))
+        return state.words
 
     def encode(self, text: bytes) -> bytes:
         return self._ids(text) if b"<|" in text else b"".join(map(self.__getitem__, text.lower().replace(b"\n", b" ").split(b" ")))
 
     def __missing__(self, word: bytes) -> bytes:
         found = self[word[:-1]] + self[word[-1:]] if len(word) > 1 and word[-1:] in b",." and word[:-1].decode()[-1].isalpha() else self._ids(word)
-        if len(word) <= _CACHED_BYTES:
-            if len(self) >= _CACHED_WORDS:
-                self.clear()
+        if len(word) <= _CACHED_BYTES and len(self) < _CACHED_WORDS:
             self[word] = found
         return found
 
     def _ids(self, text: bytes) -> bytes:
-        return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, self.kind).tobytes()
+        return array(self.code, self.tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes()
 
 
 def _kind(tokenizer: Tokenizer) -> str:
