@@ -1,4 +1,4 @@
-"""Words of many texts as 64-bit hashes, computed with numpy over a few megabytes of text at a time.
+"""Words of many texts as 64-bit hashes, computed with numpy over about a megabyte of text at a time.
 
 Texts are handled as UTF-8 bytes. A byte table lower-cases A-Z and turns separator bytes into spaces; all other bytes,
 and so all letters beyond ASCII, stay as they are and belong to words.
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 WHITESPACE = b"\t\n\x0b\x0c\r "
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 20
 LONG_WORD = 1024
 
 _TAIL = np.array([(1 << 8 * n) - 1 for n in range(8)] + [(1 << 64) - 1], dtype=np.uint64)
