@@ -8,6 +8,7 @@ normalised text, so their ends lead back to byte offsets of the original. Decodi
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -54,9 +55,12 @@ def decode_pieces(encoded: DataFrame, model_file: str, id_column: str = "doc_id"
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = Decoder(model.value)
         for batch in batches:
-            lists = batch.column(1)
-            texts = pa.array([None if ids.values is None else decoder.decode(ids.values.to_pylist()) for ids in lists], pa.string())
-            yield pa.record_batch([batch.column(0), lists, texts], ["doc_id", "ids", "text"])
+            lists, texts, at = batch.column(1), [], 0
+            ids = lists.flatten().to_numpy()
+            for size in lists.value_lengths().to_pylist():
+                texts.append(None if size is None else decoder.decode(ids[at : at + size].tolist()))
+                at += size or 0
+            yield pa.record_batch([batch.column(0), lists, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return rows.mapInArrow(decode, T.StructType([*rows.schema.fields, T.StructField("text", T.StringType())]))
 
@@ -139,7 +143,7 @@ class Encoder(dict):
         spec = sentencepiece_model_pb2.ModelProto.FromString(model)
         self.normalise = Normaliser(spec.normalizer_spec)
         self.by_word = not any(SPACE in piece.piece.lstrip(SPACE) for piece in spec.pieces)
-        self.lengths = [len(p.piece) if p.type in (p.NORMAL, p.USER_DEFINED) else -1 for p in spec.pieces]
+        self.lengths = [len(p.piece) if p.type in (p.NORMAL, p.USER_DEFINED) else 1 if p.type == p.BYTE and int(p.piece[1:-1], 16) < 0x80 else -1 for p in spec.pieces]
         self.end = spec.trainer_spec.eos_id
         spec.normalizer_spec.Clear()
         spec.normalizer_spec.add_dummy_prefix = spec.normalizer_spec.remove_extra_whitespaces = False
@@ -169,11 +173,11 @@ class Encoder(dict):
     def _pieces(self, normal: str) -> bytes:
         ids = self.plain.encode(normal)
         sizes = [self.lengths[i] for i in ids]
-        if -1 in sizes:  # bytes or unknown characters, whose lengths only the library can tell
+        if -1 in sizes:  # parts of characters or unknown ones, whose lengths only the library can tell
             ends = np.array([piece.end for piece in self.plain.encode(normal, return_type="proto").pieces])
             characters = np.append(0, np.cumsum(np.frombuffer(normal.encode(), np.uint8) & 0xC0 != 0x80))
-            sizes = np.diff(characters[ends], prepend=0)
-        return np.array([ids, sizes], np.int32).T.tobytes()
+            sizes = np.diff(characters[ends], prepend=0).tolist()
+        return array("i", [number for pair in zip(ids, sizes, strict=True) for number in pair]).tobytes()
 
 
 class Decoder:
