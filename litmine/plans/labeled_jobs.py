@@ -123,7 +123,7 @@ def usable_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return audited.where(F.col("status") == "ok").select("rec_id", F.col("code_norm").alias("label"), "text")
 
 
-def train_classifier(records: DataFrame, words: list[str], is_test) -> Classification:
+def train_classifier(records: DataFrame, words: list[str], is_test, vocab_size: int = CLASSIFY_VOCAB_SIZE, min_df: float = CLASSIFY_MIN_DF, max_df: float = CLASSIFY_MAX_DF) -> Classification:
     """Fit vocabulary and naive Bayes on the training records; predict the test records.
 
     `records` is (doc_id, label, text); `is_test` a column marking test rows.
@@ -133,7 +133,7 @@ def train_classifier(records: DataFrame, words: list[str], is_test) -> Classific
     train_ids = records.where(~F.col("_test")).select("doc_id", "label")
     test_ids = records.where(F.col("_test")).select("doc_id", "label")
     train_tokens = tokens.join(train_ids.select("doc_id"), "doc_id", "left_semi")
-    corpus = prepare(train_ids.select("doc_id"), train_tokens, CLASSIFY_VOCAB_SIZE, CLASSIFY_MIN_DF, CLASSIFY_MAX_DF)
+    corpus = prepare(train_ids.select("doc_id"), train_tokens, vocab_size, min_df, max_df)
     train_features = tp.pack_vectors(corpus.doc_ids, corpus.vectors, corpus.vocab_rows).join(train_ids, "doc_id")
     model = nb.fit(train_features)
     test_vectors = voc.count_vectors(voc.doc_term_counts(tokens.join(test_ids.select("doc_id"), "doc_id", "left_semi")), corpus.vocab, corpus.vocab_rows)

@@ -16,14 +16,16 @@ from litmine.plans.corpus import stop_words
 from litmine.session import read_table, run_dir
 from litmine.sinks import write_table
 from litmine.sources import articles
+from litmine.sources.paths import is_folder
 from litmine.streaming import jobs
 from litmine.streaming.sinks import stream_table
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The Parquet table `<data_dir>/<name>.parquet` read as a stream."""
-    schema = read_table(spark, data_dir, name).schema
-    return stream_table(spark, data_dir, f"{name}.parquet", schema, max_files_per_trigger)
+    """The Parquet table `<data_dir>/<name>.parquet`, one file or a folder of part files, read as a stream."""
+    schema, path = read_table(spark, data_dir, name).schema, os.path.join(data_dir, f"{name}.parquet")
+    folder, files = (path, "*.parquet") if is_folder(spark, path) else (data_dir, f"{name}.parquet")
+    return stream_table(spark, folder, files, schema, max_files_per_trigger)
 
 
 def stream_assemble_articles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
