@@ -2,10 +2,10 @@
 
 Every document's set of word shingles is hashed once; the smallest hash in each of a fixed number of bins is its
 signature, and an empty bin borrows the value of a bin that a fixed random sequence names. Documents that agree in all
-bins of a band share a bucket. Each member of a bucket is compared with one centre only, so a bucket of any size gives
-as many candidate pairs as it has members. A first pass takes the smallest id as centre in every band. A second pass
-draws another centre for each band among the members that are still in different groups, which finds the links that
-do not run through the first centre. Candidates are confirmed on their full shingle sets.
+bins of a band share a bucket. Each member of a bucket is compared with a fixed number of centres only, so the candidate
+pairs grow with the members of a bucket, not with their square. A first pass takes the smallest id as centre in every
+band. A second pass looks at buckets whose members are still in different groups and draws several other centres for
+each, which finds the links that do not run through the first centre. Candidates are confirmed on their full shingle sets.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from litmine.llm.words import SPACED_WORDS, mix, slices, split_words, utf8
 from litmine.session import run_dir
 
 BANDS, ROWS = 26, 5
+#: Centres of a bucket in the second pass.
+DRAWN_CENTRES = 8
 _BINS = BANDS * ROWS
 _DRAWS = 64
 _EDGES = (np.arange(_BINS, dtype=np.float64) * (2.0**64 / _BINS)).astype(np.uint64)
@@ -50,12 +52,12 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     buckets = signed.join(copies.select(F.col("first").alias("doc_id"), "set_key", "n_shingles"), ["doc_id", "set_key", "n_shingles"], "left_semi").select("doc_id", "n_shingles", F.posexplode("bands").alias("band", "bucket"))
     texts = rows.where("doc_id IS NOT NULL")
 
-    tried = _stars(buckets, F.col("doc_id"), min_percent)
+    tried = _stars(buckets.withColumn("component", F.col("doc_id")), [F.col("doc_id")], min_percent)
     _confirmed(tried, texts, shingle_words, min_percent).write.parquet(f"{work}/links-0")
     found = spark.read.parquet(f"{work}/links-0")
     group = components(found).withColumnRenamed("node", "doc_id")
     apart = buckets.join(group, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    drawn = _stars(apart, F.xxhash64("doc_id", "band"), min_percent, F.col("component"))
+    drawn = _stars(apart, [F.xxhash64("doc_id", "band", F.lit(draw)) for draw in range(DRAWN_CENTRES)], min_percent)
     _confirmed(drawn, texts, shingle_words, min_percent).write.parquet(f"{work}/links-1")
     links = found.union(spark.read.parquet(f"{work}/links-1")).union(same)
 
@@ -118,14 +120,15 @@ def _band_keys(values: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
-def _stars(members: DataFrame, order: Column, min_percent: int, group: Column | None = None) -> DataFrame:
-    """Pairs of each bucket member with the bucket's first member by order, where their set sizes allow a link."""
-    group = F.col("doc_id") if group is None else group
-    members = members.select("band", "bucket", "doc_id", "n_shingles", group.alias("grouped"), order.alias("ordered"))
-    centre = members.groupBy("band", "bucket").agg(F.min(F.struct("ordered", "doc_id", "n_shingles", "grouped")).alias("centre"), F.count("*").alias("size")).where("size > 1")
+def _stars(members: DataFrame, orders: list[Column], min_percent: int) -> DataFrame:
+    """Pairs of each bucket member with the bucket's first member by each order, where they are in different components
+    and their set sizes allow a link."""
+    firsts = F.array(*[F.min(F.struct(order.alias("ordered"), "doc_id", "n_shingles", "component")) for order in orders])
+    mixed = members.groupBy("band", "bucket").agg(firsts.alias("centres"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     return (
-        members.join(centre, ["band", "bucket"])
-        .where("grouped <> centre.grouped")
+        members.join(mixed.select("band", "bucket", "centres"), ["band", "bucket"])
+        .withColumn("centre", F.explode("centres"))
+        .where("component <> centre.component")
         .where(100 * F.least("n_shingles", "centre.n_shingles") >= min_percent * F.greatest("n_shingles", "centre.n_shingles"))
         .select(F.least("doc_id", "centre.doc_id").alias("a"), F.greatest("doc_id", "centre.doc_id").alias("b"))
         .distinct()
