@@ -14,14 +14,16 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml.clustering import LDA, DistributedLDAModel, LDAModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from litmine.operators.vocabulary import term_lookup
 
 ALGORITHMS = ("em", "online")
 AUTO = -1.0  # a prior of -1 lets the optimizer choose it
+MIN_PARTITIONS, DOCS_A_PARTITION = 8, 10_000  # of packed vectors
 
 
 @dataclass(frozen=True)
@@ -66,18 +68,20 @@ def _is_auto(value: float | None) -> bool:
     return value is None or value == AUTO
 
 
-@F.udf(VectorUDT())
-def _pack(size, indices, values):
-    return SparseVector(size, indices or [], values or [])
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """A sparse MLlib vector, made inside the JVM from the fields that it is stored in."""
+    none = F.array().cast("array<int>")
+    stored = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), F.coalesce(indices, none).alias("indices"), F.coalesce(values, none.cast("array<double>")).alias("values"))
+    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), T.StructType([T.StructField("vector", VectorUDT())]))["vector"]
 
 
-def pack_vectors(doc_ids: DataFrame, vectors: DataFrame, vocab_size: int, partitions: int | None = None) -> DataFrame:
+def pack_vectors(doc_ids: DataFrame, vectors: DataFrame, vocab_size: int, n_docs: int) -> DataFrame:
     """(doc_id, features, n_terms) for every document; all-zero vectors for those without terms.
 
-    Entries are gathered per document (at most one per vocabulary term) and
-    handed to a small Python function as two primitive arrays; it only wraps
-    them as a sparse vector.  Rows are hash-partitioned and sorted by doc_id so
-    that a seeded fit sees the same partitioning and order every time.
+    Entries are gathered per document, at most one per vocabulary term.  Rows are
+    hash-partitioned and sorted by doc_id, into a number of partitions that follows
+    from n_docs alone, so that a seeded fit sees the same partitioning and order
+    every time and on every cluster.
     """
     entries = vectors.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("term_id", "n"))).alias("e"))
     entries = entries.select(
@@ -87,11 +91,11 @@ def pack_vectors(doc_ids: DataFrame, vectors: DataFrame, vocab_size: int, partit
     )
     packed = doc_ids.join(entries, "doc_id", "left").select(
         "doc_id",
-        _pack(F.lit(vocab_size), "idx", "val").alias("features"),
+        _sparse_vector(vocab_size, F.col("idx"), F.col("val")).alias("features"),
         F.coalesce(F.size("idx"), F.lit(0)).alias("n_terms"),
     )
-    n = partitions or doc_ids.sparkSession.sparkContext.defaultParallelism
-    return packed.repartition(n, "doc_id").sortWithinPartitions("doc_id").persist(StorageLevel.MEMORY_AND_DISK)
+    partitions = max(MIN_PARTITIONS, -(-n_docs // DOCS_A_PARTITION))
+    return packed.repartition(partitions, "doc_id").sortWithinPartitions("doc_id").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def train(features: DataFrame, settings: LdaSettings, n_docs: int, checkpoint_dir: str | None = None) -> LDAModel:

@@ -129,15 +129,14 @@ def train_classifier(records: DataFrame, words: list[str], is_test, vocab_size:
     `records` is (doc_id, label, text); `is_test` a column marking test rows.
     """
     records = records.withColumn("_test", is_test)
-    tokens = explode_tokens(kept_tokens(records, "doc_id", "text", words))
-    train_ids = records.where(~F.col("_test")).select("doc_id", "label")
-    test_ids = records.where(F.col("_test")).select("doc_id", "label")
-    train_tokens = tokens.join(train_ids.select("doc_id"), "doc_id", "left_semi")
+    train, test = records.where(~F.col("_test")), records.where(F.col("_test"))
+    train_tokens, test_tokens = (explode_tokens(kept_tokens(part, "doc_id", "text", words)) for part in (train, test))
+    train_ids, test_ids = train.select("doc_id", "label"), test.select("doc_id", "label")
     corpus = prepare(train_ids.select("doc_id"), train_tokens, vocab_size, min_df, max_df)
-    train_features = tp.pack_vectors(corpus.doc_ids, corpus.vectors, corpus.vocab_rows).join(train_ids, "doc_id")
+    train_features = tp.pack_vectors(corpus.doc_ids, corpus.vectors, corpus.vocab_rows, corpus.n_docs).join(train_ids, "doc_id")
     model = nb.fit(train_features)
-    test_vectors = voc.count_vectors(voc.doc_term_counts(tokens.join(test_ids.select("doc_id"), "doc_id", "left_semi")), corpus.vocab, corpus.vocab_rows)
-    test_features = tp.pack_vectors(test_ids.select("doc_id"), test_vectors, corpus.vocab_rows).join(test_ids, "doc_id")
+    test_vectors = voc.count_vectors(voc.doc_term_counts(test_tokens), corpus.vocab, corpus.vocab_rows)
+    test_features = tp.pack_vectors(test_ids.select("doc_id"), test_vectors, corpus.vocab_rows, corpus.n_docs).join(test_ids, "doc_id")
     predictions = nb.predict(model, test_features).select("doc_id", "label", "prediction")
     return Classification(corpus, model, predictions, words)
 

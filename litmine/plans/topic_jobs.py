@@ -95,7 +95,7 @@ def fit(
     check_vocab_options(vocab_size, min_df, max_df)
     t0 = started if started is not None else time.perf_counter()
     corpus = prepare(doc_ids, tokens, vocab_size, min_df, max_df)
-    features = tp.pack_vectors(corpus.doc_ids, corpus.vectors, corpus.vocab_rows)
+    features = tp.pack_vectors(corpus.doc_ids, corpus.vectors, corpus.vocab_rows, corpus.n_docs)
     features.count()
     t1 = time.perf_counter()
     model = tp.train(features, settings, corpus.n_docs, checkpoint_dir)
@@ -265,7 +265,7 @@ def choose_topic_count(spark: SparkSession, data_dir: str, ks: tuple[int, ...] =
     """
     src = article_input(read_table(spark, data_dir, "article_lines"))
     corpus = prepare(src.doc_ids, article_tokens(src, builtin_words()))
-    features = tp.pack_vectors(corpus.doc_ids, corpus.vectors, corpus.vocab_rows)
+    features = tp.pack_vectors(corpus.doc_ids, corpus.vectors, corpus.vocab_rows, corpus.n_docs)
     rows = []
     for k in ks:
         model = tp.train(features, replace(EM_DEFAULTS, k=k), corpus.n_docs)
@@ -340,7 +340,7 @@ def split_new_articles(spark: SparkSession, data_dir: str, cutoff: str = NEW_LIS
     new_vectors = voc.count_vectors(new_counts, run.corpus.vocab, run.corpus.vocab_rows)
     new_ids = new_ids.persist()
     n_new = new_ids.count()
-    new_features = tp.pack_vectors(new_ids, new_vectors, run.corpus.vocab_rows)
+    new_features = tp.pack_vectors(new_ids, new_vectors, run.corpus.vocab_rows, n_new)
     return NewArticleSplit(run, new_ids, new_vectors, src.doc_ids, all_counts, new_features, n_new)
 
 
@@ -363,7 +363,7 @@ def fit_text_table(spark: SparkSession, data_dir: str, table: str = "documents",
     settings = settings.validated()
     t0 = time.perf_counter()
     docs = read_table(spark, data_dir, table).select("doc_id", "text").where(F.col("text").isNotNull())
-    docs = docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+    docs = docs.repartition("doc_id")
     tokens = explode_tokens(kept_tokens(docs, "doc_id", "text", builtin_words()))
     return fit(docs.select("doc_id"), tokens, settings, started=t0)
 
