@@ -1,9 +1,12 @@
 """Laws of the jobs whose values are not fixed: approximations against exact counts, topic mixtures, options."""
 
 import math
+from dataclasses import replace
 
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
+from litmine.operators import topics
 from litmine.plans import article_jobs, options, topic_jobs
 
 
@@ -72,3 +75,18 @@ def test_option_table(spark, small_dir):
             assert r.k >= 2 and r.inputs and r.algorithm in ("em", "online")
         else:
             assert all(v is None for v in others)
+
+
+def test_checkpoints_leave_the_topics_unchanged(spark, small_dir, tmp_path):
+    settings = replace(topic_jobs.EM_DEFAULTS, k=3, max_iterations=4, checkpoint_interval=2)
+    plain, written = (topic_jobs.fit_articles(spark, small_dir, settings, folder).weights() for folder in (None, str(tmp_path)))
+    far = plain.join(written.withColumnRenamed("weight", "other"), ["topic", "term_id"], "full").where("weight IS NULL OR other IS NULL OR abs(weight - other) > 1e-9")
+    assert far.count() == 0 and plain.count() > 0
+    assert any(tmp_path.iterdir())
+
+
+def test_vectors_hold_every_count(spark):
+    counts = spark.createDataFrame([(1, 4, 2), (1, 0, 3), (2, 1, 1)], "doc_id long, term_id int, n long")
+    packed = topics.pack_vectors(spark.createDataFrame([(1,), (2,), (3,)], "doc_id long"), counts, 5, 3)
+    assert {r.doc_id: (r.features, r.n_terms) for r in packed.collect()} == {1: (SparseVector(5, {0: 3, 4: 2}), 2), 2: (SparseVector(5, {1: 1}), 1), 3: (SparseVector(5, {}), 0)}
+    assert packed.rdd.getNumPartitions() == topics.MIN_PARTITIONS
