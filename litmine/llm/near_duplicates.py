@@ -4,17 +4,20 @@ Every document's set of word shingles is hashed once; the smallest hash in each
 signature, and an empty bin borrows the value of a bin that a fixed random sequence names. Documents that agree in all
 bins of a band share a bucket. Each member of a bucket is compared with a fixed number of centres only, so the candidate
 pairs grow with the members of a bucket, not with their square. A first pass takes the smallest id as centre in every
-band. A second pass looks at buckets whose members are still in different groups and draws several other centres for
-each, which finds the links that do not run through the first centre. Candidates are confirmed on their full shingle sets.
+band. Further passes look at buckets whose members are still in different groups and draw several other centres for
+each, which finds the links that do not run through the first centre. That compares all members of a small bucket with
+each other; larger buckets are drawn from again until a pass finds no more links. Candidates are confirmed on their full
+shingle sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,7 +26,7 @@ from litmine.llm.words import SPACED_WORDS, mix, slices, split_words, utf8
 from litmine.session import run_dir
 
 BANDS, ROWS = 26, 5
-#: Centres of a bucket in the second pass.
+#: Centres of a bucket in each pass after the first.
 DRAWN_CENTRES = 8
 _BINS = BANDS * ROWS
 _DRAWS = 64
@@ -49,17 +52,27 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
 
     copies = signed.where("doc_id IS NOT NULL AND n_shingles > 0").groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("first"))
     same = signed.where("doc_id IS NOT NULL").join(copies, ["set_key", "n_shingles"]).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    buckets = signed.join(copies.select(F.col("first").alias("doc_id"), "set_key", "n_shingles"), ["doc_id", "set_key", "n_shingles"], "left_semi").select("doc_id", "n_shingles", F.posexplode("bands").alias("band", "bucket"))
+    alone = signed.join(copies.select(F.col("first").alias("doc_id"), "set_key", "n_shingles"), ["doc_id", "set_key", "n_shingles"], "left_semi")
+    _buckets(alone).write.parquet(f"{work}/buckets")
+    buckets = spark.read.parquet(f"{work}/buckets")
     texts = rows.where("doc_id IS NOT NULL")
 
-    tried = _stars(buckets.withColumn("component", F.col("doc_id")), [F.col("doc_id")], min_percent)
-    _confirmed(tried, texts, shingle_words, min_percent).write.parquet(f"{work}/links-0")
-    found = spark.read.parquet(f"{work}/links-0")
-    group = components(found).withColumnRenamed("node", "doc_id")
-    apart = buckets.join(group, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    drawn = _stars(apart, [F.xxhash64("doc_id", "band", F.lit(draw)) for draw in range(DRAWN_CENTRES)], min_percent)
-    _confirmed(drawn, texts, shingle_words, min_percent).write.parquet(f"{work}/links-1")
-    links = found.union(spark.read.parquet(f"{work}/links-1")).union(same)
+    def link(turn: int, members: DataFrame, order: Column, centres: int) -> DataFrame:
+        _centres(members, order, centres).write.parquet(f"{work}/centres-{turn}")
+        tried = _stars(members, spark.read.parquet(f"{work}/centres-{turn}"), min_percent)
+        _confirmed(tried, texts, shingle_words, min_percent).write.parquet(f"{work}/links-{turn}")
+        return spark.read.parquet(f"{work}/links-{turn}")
+
+    found = link(0, buckets.withColumn("component", F.col("doc_id")), F.col("doc_id"), 1)
+    for turn in count(1):
+        group = components(found).withColumnRenamed("node", "doc_id")
+        apart = buckets.join(group, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+        more = link(turn, apart, F.xxhash64("doc_id", F.lit(turn)), DRAWN_CENTRES)
+        if more.isEmpty():
+            break
+        found = found.union(more)
+        buckets = buckets.where(F.col("members") > DRAWN_CENTRES + 1)
+    links = found.union(same)
 
     group = components(links).withColumnRenamed("node", "doc_id")
     counted = signed.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles")).union(signed.where("doc_id IS NULL").select("doc_id", "n_shingles"))
@@ -120,14 +133,25 @@ def _band_keys(values: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
-def _stars(members: DataFrame, orders: list[Column], min_percent: int) -> DataFrame:
-    """Pairs of each bucket member with the bucket's first member by each order, where they are in different components
-    and their set sizes allow a link."""
-    firsts = F.array(*[F.min(F.struct(order.alias("ordered"), "doc_id", "n_shingles", "component")) for order in orders])
-    mixed = members.groupBy("band", "bucket").agg(firsts.alias("centres"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+def _buckets(signed: DataFrame) -> DataFrame:
+    """Documents by band and bucket, without buckets of a single one: band, bucket, doc_id, n_shingles, members."""
+    every = signed.select("doc_id", "n_shingles", F.posexplode("bands").alias("band", "bucket"))
+    shared = every.groupBy("band", "bucket").agg(F.count("*").alias("members")).where("members > 1")
+    return every.join(shared, ["band", "bucket"])
+
+
+def _centres(members: DataFrame, order: Column, number: int) -> DataFrame:
+    """The first members by order of each bucket that holds several components: band, bucket, centre."""
+    mixed = members.groupBy("band", "bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    place = F.row_number().over(Window.partitionBy("band", "bucket").orderBy(order, "doc_id"))
+    first = members.select("band", "bucket", F.struct("doc_id", "n_shingles", "component").alias("centre"), place.alias("place")).where(F.col("place") <= number)
+    return first.join(mixed, ["band", "bucket"], "left_semi").select("band", "bucket", "centre")
+
+
+def _stars(members: DataFrame, centres: DataFrame, min_percent: int) -> DataFrame:
+    """Pairs of bucket members with their centres, where they are in different components and their set sizes allow a link."""
     return (
-        members.join(mixed.select("band", "bucket", "centres"), ["band", "bucket"])
-        .withColumn("centre", F.explode("centres"))
+        members.join(centres, ["band", "bucket"])
         .where("component <> centre.component")
         .where(100 * F.least("n_shingles", "centre.n_shingles") >= min_percent * F.greatest("n_shingles", "centre.n_shingles"))
         .select(F.least("doc_id", "centre.doc_id").alias("a"), F.greatest("doc_id", "centre.doc_id").alias("b"))
