@@ -65,16 +65,15 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
 
     found = link(0, buckets.withColumn("component", F.col("doc_id")), F.col("doc_id"), 1)
     for turn in count(1):
-        group = components(found).withColumnRenamed("node", "doc_id")
-        apart = buckets.join(group, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+        found = components(found).toDF("doc_id", "component")
+        apart = buckets.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
         more = link(turn, apart, F.xxhash64("doc_id", F.lit(turn)), DRAWN_CENTRES)
         if more.isEmpty():
             break
-        found = found.union(more)
+        found = found.union(more).toDF("a", "b")
         buckets = buckets.where(F.col("members") > DRAWN_CENTRES + 1)
-    links = found.union(same)
 
-    group = components(links).withColumnRenamed("node", "doc_id")
+    group = components(found.union(same).toDF("a", "b")).toDF("doc_id", "component")
     counted = signed.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles")).union(signed.where("doc_id IS NULL").select("doc_id", "n_shingles"))
     return counted.join(group, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"), F.coalesce(F.col("component").isNull(), F.lit(True)).alias("kept"))
 
