@@ -50,7 +50,9 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     _signatures(rows, shingle_words).write.parquet(f"{work}/signatures")
     signed = spark.read.parquet(f"{work}/signatures")
 
-    copies = signed.where("doc_id IS NOT NULL AND n_shingles > 0").groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("first"))
+    # Written, so that Spark can split a large group of copies in the join below.
+    signed.where("doc_id IS NOT NULL AND n_shingles > 0").groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("first")).write.parquet(f"{work}/copies")
+    copies = spark.read.parquet(f"{work}/copies")
     same = signed.where("doc_id IS NOT NULL").join(copies, ["set_key", "n_shingles"]).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     alone = signed.join(copies.select(F.col("first").alias("doc_id"), "set_key", "n_shingles"), ["doc_id", "set_key", "n_shingles"], "left_semi")
     _buckets(alone).write.parquet(f"{work}/buckets")
