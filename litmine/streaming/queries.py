@@ -41,6 +41,13 @@ def stream_term_stats(spark: SparkSession, data_dir: str, out_dir: str | None =
     return jobs.term_stats(table_stream(spark, data_dir, "labeled_texts"), words, out)
 
 
+def stream_term_stats_windowed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """(day, term, tf, df): term statistics of the records arriving on each day, late log rows left out."""
+    out = out_dir or run_dir(spark, "stream_daily_terms")
+    words = stop_words(spark, data_dir, labeled_jobs.EXTRA_LIST)
+    return jobs.daily_term_stats(table_stream(spark, data_dir, "labeled_arrivals"), read_table(spark, data_dir, "labeled_texts"), words, out)
+
+
 def stream_daily_article_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """(journal, day, n_files, n_accessions): listing counts updated as rows arrive, late ones included."""
     out = out_dir or run_dir(spark, "stream_daily_counts")

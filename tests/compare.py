@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("article_lines", "article_manifest", "labeled_texts", "stopword_lists", "job_requests")
+TABLES = ("article_lines", "article_manifest", "labeled_texts", "labeled_arrivals", "stopword_lists", "job_requests")
 
 
 def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
