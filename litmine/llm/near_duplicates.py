@@ -4,16 +4,15 @@ Every document's set of word shingles is hashed once; the smallest hash in each
 signature, and an empty bin borrows the value of a bin that a fixed random sequence names. Documents that agree in all
 bins of a band share a bucket. Each member of a bucket is compared with a fixed number of centres only, so the candidate
 pairs grow with the members of a bucket, not with their square. A first pass takes the smallest id as centre in every
-band. Further passes look at buckets whose members are still in different groups and draw several other centres for
-each, which finds the links that do not run through the first centre. That compares all members of a small bucket with
-each other; larger buckets are drawn from again until a pass finds no more links. Candidates are confirmed on their full
-shingle sets.
+band. A second pass looks at buckets whose members are still in different groups and draws several other centres for
+each, which compares all members of a small bucket with each other. Members of larger buckets that still hold different
+groups are joined on their rarest shingles: with shingles in one order for all, two sets that are similar enough share
+one near the beginning of both, so no link among them is missed. Candidates are confirmed on their full shingle sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +25,14 @@ from litmine.llm.words import SPACED_WORDS, mix, slices, split_words, utf8
 from litmine.session import run_dir
 
 BANDS, ROWS = 26, 5
-#: Centres of a bucket in each pass after the first.
+#: Centres of a bucket in the second pass.
 DRAWN_CENTRES = 8
 _BINS = BANDS * ROWS
 _DRAWS = 64
 _EDGES = (np.arange(_BINS, dtype=np.float64) * (2.0**64 / _BINS)).astype(np.uint64)
+#: Shingles are ordered by how often their last bits occur, and set sizes are told apart in steps of 3 %.
+_PLACES = 1 << 21
+_SIZES = np.unique(np.floor(1.03 ** np.arange(1200)).astype(np.int64))
 _BORROW = np.random.default_rng(7).integers(0, _BINS, (_DRAWS, _BINS))
 
 
@@ -61,19 +63,23 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
 
     def link(turn: int, members: DataFrame, order: Column, centres: int) -> DataFrame:
         _centres(members, order, centres).write.parquet(f"{work}/centres-{turn}")
-        tried = _stars(members, spark.read.parquet(f"{work}/centres-{turn}"), min_percent)
-        _confirmed(tried, texts, shingle_words, min_percent).write.parquet(f"{work}/links-{turn}")
+        return confirm(turn, _stars(members, spark.read.parquet(f"{work}/centres-{turn}"), min_percent))
+
+    def confirm(turn: int, pairs: DataFrame) -> DataFrame:
+        _confirmed(pairs, texts, shingle_words, min_percent).write.parquet(f"{work}/links-{turn}")
         return spark.read.parquet(f"{work}/links-{turn}")
 
+    def grouped(members: DataFrame, links: DataFrame) -> DataFrame:
+        return members.join(components(links).toDF("doc_id", "component"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+
     found = link(0, buckets.withColumn("component", F.col("doc_id")), F.col("doc_id"), 1)
-    for turn in count(1):
-        found = components(found).toDF("doc_id", "component")
-        apart = buckets.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-        more = link(turn, apart, F.xxhash64("doc_id", F.lit(turn)), DRAWN_CENTRES)
-        if more.isEmpty():
-            break
-        found = found.union(more).toDF("a", "b")
-        buckets = buckets.where(F.col("members") > DRAWN_CENTRES + 1)
+    found = found.union(link(1, grouped(buckets, found), F.xxhash64("doc_id"), DRAWN_CENTRES))
+    large = grouped(buckets.where(F.col("members") > DRAWN_CENTRES + 1), found)
+    large.join(_mixed(large), ["band", "bucket"], "left_semi").select("doc_id", "component").distinct().write.parquet(f"{work}/apart")
+    apart = spark.read.parquet(f"{work}/apart")
+    if not apart.isEmpty():
+        _beginnings(apart.join(texts, "doc_id"), shingle_words, min_percent).write.parquet(f"{work}/beginnings")
+        found = found.union(confirm(2, _sharing(spark.read.parquet(f"{work}/beginnings"), min_percent)))
 
     group = components(found.union(same).toDF("a", "b")).toDF("doc_id", "component")
     counted = signed.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles")).union(signed.where("doc_id IS NULL").select("doc_id", "n_shingles"))
@@ -141,12 +147,16 @@ def _buckets(signed: DataFrame) -> DataFrame:
     return every.join(shared, ["band", "bucket"])
 
 
+def _mixed(members: DataFrame) -> DataFrame:
+    """Buckets that hold several components."""
+    return members.groupBy("band", "bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+
+
 def _centres(members: DataFrame, order: Column, number: int) -> DataFrame:
     """The first members by order of each bucket that holds several components: band, bucket, centre."""
-    mixed = members.groupBy("band", "bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     place = F.row_number().over(Window.partitionBy("band", "bucket").orderBy(order, "doc_id"))
     first = members.select("band", "bucket", F.struct("doc_id", "n_shingles", "component").alias("centre"), place.alias("place")).where(F.col("place") <= number)
-    return first.join(mixed, ["band", "bucket"], "left_semi").select("band", "bucket", "centre")
+    return first.join(_mixed(members), ["band", "bucket"], "left_semi").select("band", "bucket", "centre")
 
 
 def _stars(members: DataFrame, centres: DataFrame, min_percent: int) -> DataFrame:
@@ -160,6 +170,74 @@ def _stars(members: DataFrame, centres: DataFrame, min_percent: int) -> DataFram
     )
 
 
+def _beginnings(rows: DataFrame, size: int, min_percent: int) -> DataFrame:
+    """The first shingles of each set, rarest first, as far as a similar set has to share one of them.
+
+    How far that is depends on the size of the other set, so there are rows for each class of sizes that a similar set can
+    have: own (the class of the set itself), other (that of the other set), shingle, and rest (the shingles from there on).
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(_PLACES, np.int64)
+        for batch in batches:
+            for part in slices(texts := utf8(batch.column(0))):
+                total += np.bincount(np.concatenate([_place(own) for own in shingle_sets(texts[part], size)]), minlength=_PLACES)
+        used = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(used), pa.array(total[used])], ["place", "n"])
+
+    table = rows.select("text").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    often = np.zeros(_PLACES, np.int64)
+    often[table["place"]] = table["n"]
+    shared = rows.sparkSession.sparkContext.broadcast(often)
+
+    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = utf8(batch.column(2))
+            for part in slices(texts):
+                found = []
+                for i, own in enumerate(shingle_sets(texts[part], size), part.start):
+                    n = len(own)
+                    least, most = -(-min_percent * n // 100), 100 * n // min_percent
+                    others = np.arange(_size_class(least), _size_class(most) + 1)
+                    needed = -(-min_percent * (n + np.maximum(_SIZES[others], least)) // (100 + min_percent))
+                    far = np.maximum(n - needed + 1, 0)
+                    at = np.arange(far.sum()) - np.repeat(np.cumsum(far) - far, far)
+                    order = np.lexsort((own, shared.value[_place(own)]))
+                    found.append((np.full(len(at), i), np.full(len(at), n), np.full(len(at), _size_class(n)), np.repeat(others, far), own[order[at]].view(np.int64), n - at))
+                owner, *columns = (np.concatenate(column) for column in zip(*found, strict=True))
+                yield pa.record_batch([*(batch.column(k).take(pa.array(owner)) for k in (0, 1)), *map(pa.array, columns)], ["doc_id", "component", "n_shingles", "own", "other", "shingle", "rest"])
+
+    kind = rows.schema["doc_id"].dataType
+    return rows.select("doc_id", "component", "text").mapInArrow(begin, T.StructType([T.StructField("doc_id", kind), T.StructField("component", kind), *T.StructType.fromDDL("n_shingles long, own long, other long, shingle long, rest long")]))
+
+
+def _place(shingles: np.ndarray) -> np.ndarray:
+    return (shingles & np.uint64(_PLACES - 1)).astype(np.int64)
+
+
+def _size_class(n: int) -> int:
+    return int(np.searchsorted(_SIZES, n, "right")) - 1
+
+
+def _sharing(beginnings: DataFrame, min_percent: int) -> DataFrame:
+    """Pairs from different components that share a shingle early enough to be similar.
+
+    One side leaves out the component that most sets with the shingle belong to, so that it isn't compared with itself.
+    """
+    classes = [F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")]
+    rows = beginnings.select("*", *classes)
+    key = ["shingle", "low", "high"]
+    mixed = rows.groupBy(*key).agg(F.min("component").alias("first"), F.max("component").alias("last"), F.mode("component").alias("main")).where("first < last").select(*key, "main")
+    few = rows.join(mixed, key).where("component <> main").select(*key, F.struct("doc_id", "component", "n_shingles", "own", "rest").alias("one"))
+    return (
+        rows.join(few, key)
+        .where("component <> one.component AND other = one.own")
+        .where((100 + min_percent) * F.least("rest", "one.rest") >= min_percent * (F.col("n_shingles") + F.col("one.n_shingles")))
+        .select(F.least("doc_id", "one.doc_id").alias("a"), F.greatest("doc_id", "one.doc_id").alias("b"))
+        .distinct()
+    )
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, min_percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     kind = pairs.schema["a"].dataType
