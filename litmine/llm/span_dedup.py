@@ -2,8 +2,14 @@
 
 A sentence ends at a full stop, question or exclamation mark, comma, colon or semicolon, so that a passage
 pasted into the middle of another sentence soon falls into step with its other copies. At every sentence begins one
-run: the shortest series of at least two sentences that has min_words words. Equal runs are joined over the whole
-corpus; of each, only the first occurrence stays, and sentences inside any other occurrence are removed.
+run: the shortest series of at least two sentences that has min_words words.
+
+Lists, code, poems and long sentences have too few such marks. So runs of min_words words also begin where the words'
+hashes say: at the smallest hash of every stretch of _SURE_WORDS words, and at either end of a text. Copies of a passage
+of _SURE_WORDS words thus have at least one run in common, wherever they stand, and whole copies of a text have all.
+
+Equal runs are joined over the whole corpus; of each, only the first occurrence stays, and the words of any other
+occurrence are removed.
 """
 
 from __future__ import annotations
@@ -21,17 +27,19 @@ from litmine.llm.words import SPACED_WORDS, Words, mix, slices, split_words, utf
 _ENDINGS = np.isin(np.arange(256), list(b".?!,:;"))
 _BASE = 0x9E3779B97F4A7C15
 _MIN_SENTENCES = 2
+#: A repeated passage of so many words is found whatever marks it has.
+_SURE_WORDS = 51
 
 
 def remove_repeated_spans(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_words: int = 20) -> DataFrame:
-    """Remove sentences that lie in a repeated run of sentences, except in its first occurrence by id and position.
+    """Remove words that lie in a repeated run of words, except in its first occurrence by id and position.
 
     Words are compared with A-Z in lower case and white space ignored. Returns doc_id, text (what stays, with its white
-    space), n_sentences and n_removed.
+    space), n_sentences and n_removed (sentences that lost words).
 
-    Null and empty texts have no sentences and come out empty. A document with fewer than min_words words or only one
-    sentence has no run and stays whole, as do rows without an id. Rows that repeat an id count as one document and all
-    lose the sentences that any of them loses. An empty table gives no rows.
+    Null and empty texts have no sentences and come out empty. A document with fewer than min_words words has no run and
+    stays whole, as do rows without an id. Rows that repeat an id count as one document and all lose the words that any
+    of them loses. An empty table gives no rows.
     """
     rows = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     of_id = T.StructField("doc_id", rows.schema["doc_id"].dataType)
@@ -43,9 +51,8 @@ def remove_repeated_spans(documents: DataFrame, id_column: str = "doc_id", text_
                 words = split_words(texts[part], SPACED_WORDS)
                 begins, document = _sentences(words)
                 at, length, key = _runs(words, begins, document, min_words)
-                first = np.searchsorted(document, document[at])
-                owner = pa.array(document[at] + part.start)
-                yield pa.record_batch([batch.column(0).take(owner), pa.array((at - first).astype(np.int32)), pa.array(length.astype(np.int32)), pa.array(key.view(np.int64))], ["doc_id", "start", "length", "run"])
+                own = np.searchsorted(words.first, at, "right") - 1
+                yield pa.record_batch([batch.column(0).take(pa.array(own + part.start)), pa.array((at - words.first[own]).astype(np.int32)), pa.array(length.astype(np.int32)), pa.array(key.view(np.int64))], ["doc_id", "start", "length", "run"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -57,14 +64,16 @@ def remove_repeated_spans(documents: DataFrame, id_column: str = "doc_id", text_
                 borders = np.searchsorted(document, np.arange(len(texts[part]) + 1))
                 offset = 0
                 for i, text in enumerate(texts[part]):
-                    a, b = borders[i], borders[i + 1]
+                    a, b = words.first[i], words.first[i + 1]
                     gone = _covered(lost[part.start + i], b - a)
-                    counts.append(b - a)
-                    removed.append(int(gone.sum()))
+                    own = begins[borders[i] : borders[i + 1]]
+                    counts.append(len(own))
+                    removed.append(len(np.unique(np.searchsorted(own - a, np.flatnonzero(gone), "right"))))
                     if removed[-1]:
-                        edges = np.append(words.starts[begins[a:b]] - offset, len(text))
+                        edges = np.append(words.starts[a:b] - offset, len(text))
                         edges[0] = 0
-                        text = b"".join(text[edges[k] : edges[k + 1]] for k in np.flatnonzero(~gone))
+                        turns = np.flatnonzero(np.diff(gone, prepend=True, append=True))
+                        text = b"".join(text[edges[k] : edges[m]] for k, m in turns.reshape(-1, 2))
                     kept.append(text)
                     offset += len(texts[part][i]) + 1
             yield pa.record_batch([batch.column(0), pa.array(kept, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64()), pa.array(removed, pa.int64())], ["doc_id", "text", "n_sentences", "n_removed"])
@@ -87,7 +96,7 @@ def _sentences(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _runs(words: Words, begins: np.ndarray, document: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each sentence that a run begins at: its number, the run's number of sentences, and a hash of the run's words."""
+    """First word, number of words and hash of every run."""
     edges = np.append(begins, len(words.hashes))
     at = np.arange(len(begins))
     stop = np.maximum(np.searchsorted(edges, begins + min_words), at + _MIN_SENTENCES)
@@ -102,8 +111,34 @@ def _runs(words: Words, begins: np.ndarray, document: np.ndarray, min_words: int
     np.multiply.accumulate(back, out=back)
     total = np.zeros(len(words.hashes) + 1, np.uint64)
     np.cumsum(words.hashes * power[:-1], out=total[1:])
-    a, b = edges[at], edges[stop]
-    return at, stop - at, mix((total[b] - total[a]) * back[a] + (b - a).astype(np.uint64))
+
+    def key(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return mix((total[b] - total[a]) * back[a] + (b - a).astype(np.uint64))
+
+    every = np.arange(max(0, len(words.hashes) - min_words + 1))
+    chosen = _chosen(key(every, every + min_words), words.first, min_words)
+    ends = chosen + min_words
+    far = np.flatnonzero((np.diff(chosen) > min_words) & (np.diff(np.searchsorted(words.first, chosen, "right")) == 0))
+    a, b = np.concatenate([edges[at], chosen, chosen[far]]), np.concatenate([edges[stop], ends, ends[far + 1]])
+    a, b = np.unique(np.stack([a, b]), axis=1)
+    return a, b - a, key(a, b)
+
+
+def _chosen(keys: np.ndarray, first: np.ndarray, min_words: int) -> np.ndarray:
+    """Where runs of min_words words begin: the smallest key within each _SURE_WORDS words of a text, and both its ends.
+
+    keys has the hash of the min_words words from each word on.
+    """
+    window, reach = max(1, _SURE_WORDS - min_words + 1), 1
+    least = np.arange(len(keys))
+    while reach < window and len(least):
+        step = min(reach, window - reach)
+        left, right = least[: max(0, len(least) - step)], least[step:]
+        least, reach = np.where(keys[right] < keys[left], right, left), reach + step
+    text = np.searchsorted(first, np.arange(len(least)), "right")
+    inside = np.arange(len(least)) + window - 1 + min_words <= first[text]
+    long = np.diff(first) >= min_words
+    return np.unique(np.concatenate([least[inside], first[:-1][long], first[1:][long] - min_words]))
 
 
 def _covered(spans: list[dict] | None, size: int) -> np.ndarray:
