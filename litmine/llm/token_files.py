@@ -8,6 +8,7 @@ Parquet as the container lets Spark commit, retry and split the files on any sto
 
 from __future__ import annotations
 
+import json
 import sys
 from array import array
 from collections.abc import Iterator
@@ -29,6 +30,17 @@ from litmine.llm.words import slices, utf8
 BLOCK_TOKENS = 1 << 19
 _CACHED_WORDS = 1 << 20
 _CACHED_BYTES = 64
+#: Normaliser and splitter with which the tokens of a text are those of its words in lower case.
+_BY_WORDS = (
+    {"type": "Sequence", "normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    {
+        "type": "Sequence",
+        "pretokenizers": [
+            {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+        ],
+    },
+)
 
 
 def write_tokens(documents: DataFrame, tokenizer_file: str, path: str, end_id: int = 1, id_column: str = "doc_id", text_column: str = "text") -> None:
@@ -120,13 +132,16 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 class WordTokens(dict):
     """Tokens of words, as bytes, kept because most words come again; the first _CACHED_WORDS of them.
 
-    The tokenizer never joins text across a space, so a text has the tokens of its words. A comma or full stop after a
-    letter is a word of its own to it, too.
+    A tokenizer that works as _BY_WORDS says never joins text across a space, so a text has the tokens of its words. A
+    comma or full stop after one of the letters A-Z is a word of its own to it, too; other letters may end in a mark when
+    in lower case. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.tokenizer, self.kind = tokenizer, _kind(tokenizer)
         self.code = np.dtype(self.kind).char
+        spec = json.loads(tokenizer.to_str())
+        self.by_words = (spec["normalizer"], spec["pre_tokenizer"]) == _BY_WORDS and not spec["truncation"] and not spec["padding"] and all("<|" in token["content"] for token in spec["added_tokens"])
 
     @classmethod
     def of_process(cls, spelled: str) -> WordTokens:
@@ -137,10 +152,14 @@ class WordTokens(dict):
         return state.words
 
     def encode(self, text: bytes) -> bytes:
-        return self._ids(text) if b"<|" in text else b"".join(map(self.__getitem__, text.lower().replace(b"\n", b" ").split(b" ")))
+        if not self.by_words or b"<|" in text:
+            return self._ids(text)
+        # A few letters join with a combining mark, which begins with this byte, in lower case only.
+        plain = text if b"\xcc" in text else text.lower()
+        return b"".join(map(self.__getitem__, plain.replace(b"\n", b" ").split(b" ")))
 
     def __missing__(self, word: bytes) -> bytes:
-        found = self[word[:-1]] + self[word[-1:]] if len(word) > 1 and word[-1:] in b",." and word[:-1].decode()[-1].isalpha() else self._ids(word)
+        found = self[word[:-1]] + self[word[-1:]] if word[-1:] in (b",", b".") and word[-2:-1].isalpha() else self._ids(word)
         if len(word) <= _CACHED_BYTES and len(self) < _CACHED_WORDS:
             self[word] = found
         return found

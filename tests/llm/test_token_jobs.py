@@ -5,14 +5,14 @@ import os
 import numpy as np
 import pytest
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor, sentencepiece_model_pb2
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from litmine.llm.piece_encoding import Normaliser, decode_pieces, encode_pieces
 from litmine.llm.rans import LANES, STEPS, Coder
 from litmine.llm.token_files import read_tokens, write_tokens
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
-TEXTS = ["The cat sat, on the mat.\nIt's  a DOG!..", None, "", " lead and trail ", "ÄÖ ñandú 中文字 🙂 é", "a▁b ▁ c", "<|endoftext|> x<|ENDOFTEXT|>", "tab\tand\r\nline", "long" * 5000, "The cat sat, on the mat."]
+TEXTS = ["The cat sat, on the mat.\nIt's  a DOG!..", None, "", " lead and trail ", "ÄÖ ñandú 中文字 🙂 é", "a▁b ▁ c", "<|endoftext|> x<|ENDOFTEXT|>", "tab\tand\r\nline", "long" * 5000, "The cat sat, on the mat.", "GELDİ. GELDİ, É. H\u0331 J\u030c."]
 
 
 def rows(spark, texts):
@@ -33,8 +33,18 @@ def test_coder_round_trip(size):
             coder.decode(block | {"stream": bytes(spoilt)})
 
 
-def test_token_files_round_trip(spark, tmp_path):
-    model = f"{TOKENIZERS}/word_bpe_49k.json"
+@pytest.fixture(params=["words", "bytes"])
+def model(request, tmp_path):
+    """A tokenizer that ignores case and white space, and one that keeps every byte."""
+    if request.param == "words":
+        return f"{TOKENIZERS}/word_bpe_49k.json"
+    tokenizer = Tokenizer(models.BPE({letter: i for i, letter in enumerate(sorted(pre_tokenizers.ByteLevel.alphabet()))}, []))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    tokenizer.save(f"{tmp_path}/bytes.json")
+    return f"{tmp_path}/bytes.json"
+
+
+def test_token_files_round_trip(spark, tmp_path, model):
     write_tokens(rows(spark, TEXTS), model, f"{tmp_path}/tokens")
     found = sorted(read_tokens(spark, f"{tmp_path}/tokens").collect())
     tokenizer, start = Tokenizer.from_file(model), 0
