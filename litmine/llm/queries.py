@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,8 +16,11 @@ from litmine.llm.near_duplicates import near_duplicates
 from litmine.llm.neighbours import nearest_neighbours
 from litmine.llm.ngram_scoring import score_texts
 from litmine.llm.piece_encoding import decode_pieces, encode_pieces
+from litmine.llm.ranked_search import rank_documents
 from litmine.llm.span_dedup import remove_repeated_spans
 from litmine.llm.token_files import read_tokens, write_tokens
+from litmine.llm.url_filter import judge_urls
+from litmine.llm.vector_codes import compress_vectors
 from litmine.session import read_table, run_dir
 
 
@@ -93,3 +97,27 @@ def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 hundredths of their three-word shingles; one document of each group is kept."""
     return near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3, min_percent=85)
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that each benchmark item's words rank highest."""
+    return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+#: Verdicts on hosts and the start of their paths.
+URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/")]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep each page, by rules for its host and path, or by the words of its URL where no rule fits."""
+    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as a code of sixteen bytes, with the error that this makes for it and for all vectors of its label."""
+    coded, books = compress_vectors(read_table(spark, data_dir, "embeddings"))
+    path = run_dir(spark, "label-errors")
+    coded.groupBy(F.col("label").alias("of_label")).agg(F.try_sum("error").alias("label_error")).write.parquet(path)
+    coded = coded.join(spark.read.parquet(path), F.col("label").eqNullSafe(F.col("of_label")))
+    told = hashlib.sha256(",".join(str(x) for book in books for x in book.ravel()).encode()).hexdigest()
+    return coded.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(told).alias("codebooks_sha256"))
