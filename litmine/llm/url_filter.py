@@ -2,7 +2,7 @@
 
 Names like `cheappills` are split into the likeliest row of words, given how often each word occurs in the pages' own text.
 A multinomial naive Bayes classifier learns from the URLs that a rule decides how often words stand in allowed and in blocked
-ones, and judges the rest. All tables that grow with the input are joined by Spark; none is broadcast unless Spark finds it small.
+ones, and judges the rest. The words of the rule itself are no evidence and don't count there. All tables that grow with the input are joined by Spark; none is broadcast unless Spark finds it small.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], url_column: str =
     parsed = pages.select(F.struct(*(f"`{name}`" for name in pages.columns if name not in new)).alias("others"), F.coalesce(rest, F.lit("")).alias("rest"))
     parsed = parsed.select("others", F.translate(F.regexp_extract("rest", r"^[^/?#]*", 0), _CAPITALS, _SMALL).alias("host"), F.regexp_extract("rest", r"^[^/?#]*([^?#]*)", 1).alias("path"))
     rule = longest_rule(rules)
-    urls = parsed.groupBy("host", "path").agg(F.count("*").alias("n")).select("*", rule.alias("rule")).select("*", "rule.verdict")
+    urls = parsed.groupBy("host", "path").agg(F.count("*").alias("n")).withColumn("fits", rule).select("host", "path", "n", "fits.*")
     urls.write.parquet(f"{path}/urls")
     urls = spark.read.parquet(f"{path}/urls")
 
@@ -51,10 +51,11 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], url_column: str =
 
     decided = urls.where("rule IS NOT NULL")
     told = [
-        decided.groupBy("host", "verdict").agg(F.sum("n").alias("n")).join(hosts, "host").select("word", "verdict", "n"),
-        decided.select(F.explode(in_path).alias("word"), "verdict", "n"),
+        decided.groupBy("host", "rule", "verdict").agg(F.sum("n").alias("n")).join(hosts, "host").select("word", "rule", "verdict", "n"),
+        decided.select(F.explode(in_path).alias("word"), "rule", "verdict", "n"),
     ]
-    learn_weights(told[0].union(told[1])).write.parquet(f"{path}/weights")
+    evidence = told[0].union(told[1]).where(~F.array_contains(F.split("rule", _SEPARATORS), F.col("word")))
+    learn_weights(evidence).write.parquet(f"{path}/weights")
     weights = spark.read.parquet(f"{path}/weights")
     open_urls = urls.where("rule IS NULL")
     of_hosts = open_urls.select("host").distinct().join(hosts, "host").join(weights, "word").groupBy("host").agg(F.sum("weight").alias("of_host"))
