@@ -9,61 +9,88 @@ the language with the lowest estimate wins.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from litmine.llm.words import slices, utf8, with_results
+from litmine.llm.words import slices, utf8
 
 UNKNOWN = "und"
 #: The sample of a language: texts of so many rows at most, and so many letters of them together.
 SAMPLE_ROWS, SAMPLE_LETTERS = 400, 40_000
-_SYMBOLS = 64
 _GAP = 63
 _PIECE = 512
 
 
-def learn_languages(labelled: DataFrame, text_column: str = "text", language_column: str = "lang", id_column: str = "doc_id") -> dict[str, tuple[np.ndarray, int]]:
-    """A transition table and sample length for each language, from at most SAMPLE_ROWS rows of each.
+@dataclass
+class Automaton:
+    """Reads every substring of a sample. A state has a bit for each symbol that leads on, and its next states in their order."""
 
-    The rows are the first by a hash of their id; each gives an equal share of letters, so that no long text fills the
-    sample. Rows without a language or text are left out. Only the bounded tables reach the driver.
+    onward: np.ndarray
+    first: np.ndarray
+    targets: np.ndarray
+    letters: int = 0
+
+    def move(self, state: np.ndarray, code: np.ndarray) -> np.ndarray:
+        """The state after each state's symbol, or 0 where the sample has no such substring."""
+        known, bit = self.onward[state], np.uint64(1) << code.astype(np.uint64)
+        return np.where(known & bit, self.targets[self.first[state] + np.bitwise_count(known & (bit - np.uint64(1)))], 0)
+
+
+def learn_languages(labelled: DataFrame, text_column: str = "text", language_column: str = "lang", id_column: str = "doc_id") -> dict[str, Automaton]:
+    """An automaton for each language, from at most SAMPLE_ROWS rows of each.
+
+    The rows are the first by a hash; each gives an equal share of letters from a place chosen by a hash, so that neither a
+    long text nor a common opening fills the sample. Rows without a language or text are left out; without any other rows, no
+    language is learnt. Only the bounded automata reach the driver.
     """
-    rows = labelled.select(F.col(language_column).cast("string").alias("lang"), F.col(text_column).alias("text"), F.xxhash64(id_column).alias("drawn")).where("lang IS NOT NULL AND length(trim(text)) > 0")
-    first = Window.partitionBy("lang").orderBy("drawn", F.xxhash64("text"))
-    share = F.substring("text", 1, 20 * SAMPLE_LETTERS // SAMPLE_ROWS)
-    sample = rows.select("lang", "drawn", share.alias("text")).withColumn("place", F.row_number().over(first)).where(F.col("place") <= SAMPLE_ROWS)
+    rows = labelled.select(F.col(language_column).cast("string").alias("lang"), F.col(text_column).alias("text"), F.xxhash64(id_column, text_column).alias("drawn")).where("lang IS NOT NULL AND length(trim(text)) > 0")
+    sizes = {row.lang: row["count"] for row in rows.groupBy("lang").count().collect()}
+    if not sizes:
+        return {}
+    known = lambda value: F.element_at(F.create_map(*(F.lit(x) for name, n in sizes.items() for x in (name, value(n)))), F.col("lang"))
+    few = rows.where(F.pmod("drawn", known(lambda n: max(1, n // (4 * SAMPLE_ROWS)))) == 0)
+    length = known(lambda n: 4 * SAMPLE_LETTERS // min(n, SAMPLE_ROWS))
+    start = F.pmod(F.xxhash64("drawn"), F.greatest(F.length("text") - length, F.lit(0)) + 1).cast("int") + 1
+    first = Window.partitionBy("lang").orderBy("drawn", "text")
+    sample = few.select("lang", "drawn", F.substr("text", start, length).alias("text")).withColumn("place", F.row_number().over(first)).where(F.col("place") <= SAMPLE_ROWS)
 
     def build(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        share = SAMPLE_LETTERS // min(len(group), SAMPLE_ROWS)
+        share = SAMPLE_LETTERS // len(group)
         letters = np.concatenate([symbols([t.encode()])[0][:share] for t in group.sort_values("place")["text"]])
-        return pd.DataFrame({"lang": [key[0]], "moves": [suffix_automaton(letters).tobytes()], "letters": [len(letters)]})
+        made = suffix_automaton(letters)
+        return pd.DataFrame({"lang": [key[0]], "onward": [made.onward.tobytes()], "first": [made.first.tobytes()], "targets": [made.targets.tobytes()], "letters": [len(letters)]})
 
-    learnt = sample.groupBy("lang").applyInPandas(build, "lang string, moves binary, letters long").collect()
-    return {r.lang: (np.frombuffer(r.moves, np.int32), r.letters) for r in sorted(learnt)}
+    learnt = sample.groupBy("lang").applyInPandas(build, "lang string, onward binary, first binary, targets binary, letters long").collect()
+    return {r.lang: Automaton(np.frombuffer(r.onward, np.uint64), np.frombuffer(r["first"], np.int32), np.frombuffer(r.targets, np.int32), r.letters) for r in sorted(learnt)}
 
 
-def identify_languages(documents: DataFrame, languages: dict[str, tuple[np.ndarray, int]], text_column: str = "text") -> DataFrame:
+def identify_languages(documents: DataFrame, languages: dict[str, Automaton], text_column: str = "text") -> DataFrame:
     """The rows with the likeliest language of their whole text, lang_pred, and its score, in place of any such columns.
 
     score is 0 where the two best languages are equally likely, and nears 1 as the second falls behind; ties go to the
     first by name. A text without any letter, or null, is UNKNOWN with score 0, and so is every text if no language was
-    learnt.
+    learnt. An empty table gives no rows.
     """
-    rows, schema = with_results(documents, text_column, text_column, "lang_pred string, score double")
+    others = [name for name in documents.columns if name not in (text_column, "lang_pred", "score")]
+    rows = documents.select(F.col(text_column).alias("text"), F.struct(*(f"`{name}`" for name in others), F.lit(0)).alias("others"))
+    schema = T.StructType([*rows.schema, *T.StructType.fromDDL("lang_pred string, score double")])
     names = list(languages)
     shared = documents.sparkSession.sparkContext.broadcast([languages[name] for name in names])
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, found, scores = utf8(batch.column(0)), [], []
+            texts = utf8(batch.column(0))
             for part in slices(texts):
-                codes, borders = symbols(texts[part])
-                costs = np.array([pieces(codes, borders, moves) * np.log2(letters + 1) for moves, letters in shared.value])
-                for i, text in enumerate(texts[part]):
+                own, found, scores = texts[part], [], []
+                codes, borders = symbols(own)
+                costs = np.array([pieces(codes, borders, language) * np.log2(language.letters + 1) for language in shared.value])
+                for i, text in enumerate(own):
                     if not len(costs) or not any(map(str.isalpha, text.decode())):
                         found.append(UNKNOWN)
                         scores.append(0.0)
@@ -71,9 +98,10 @@ def identify_languages(documents: DataFrame, languages: dict[str, tuple[np.ndarr
                     order = np.argsort(costs[:, i], kind="stable")
                     found.append(names[order[0]])
                     scores.append(float(1 - costs[order[0], i] / costs[order[1], i]) if len(order) > 1 else 1.0)
-            yield pa.record_batch([batch.column(1), pa.array(found, pa.string()), pa.array(scores, pa.float64())], schema.names)
+                yield pa.record_batch([*batch.slice(part.start, len(own)).columns, pa.array(found, pa.string()), pa.array(scores, pa.float64())], schema.names)
 
-    return rows.select("text", "others").mapInArrow(name, schema).select("others.*", "lang_pred", "score")
+    kept = [F.col("text").alias(text_column) if c == text_column else F.col(f"others.`{c}`") for c in documents.columns if c in (text_column, *others)]
+    return rows.mapInArrow(name, schema).select(*kept, "lang_pred", "score")
 
 
 def symbols(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -93,8 +121,8 @@ def symbols(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return codes[keep], before[np.minimum(ends, len(codes))]
 
 
-def suffix_automaton(codes: np.ndarray) -> np.ndarray:
-    """Moves of the smallest automaton that reads every substring of codes: state * symbols + code gives the next state, or 0."""
+def suffix_automaton(codes: np.ndarray) -> Automaton:
+    """The smallest automaton that reads every substring of codes."""
     moves: list[dict[int, int]] = [{}]
     link, length, last = [-1], [0], 0
     for code in codes.tolist():
@@ -120,13 +148,12 @@ def suffix_automaton(codes: np.ndarray) -> np.ndarray:
                     moves[at][code] = copy
                     at = link[at]
         last = new
-    table = np.zeros((len(moves), _SYMBOLS), np.int32)
-    for state, out in enumerate(moves):
-        table[state, list(out)] = list(out.values())
-    return table.ravel()
+    onward = np.array([sum(1 << code for code in out) for out in moves], np.uint64)
+    first = np.cumsum([0] + [len(out) for out in moves[:-1]]).astype(np.int32)
+    return Automaton(onward, first, np.array([out[code] for out in moves for code in sorted(out)] + [0], np.int32), len(codes))
 
 
-def pieces(codes: np.ndarray, borders: np.ndarray, moves: np.ndarray) -> np.ndarray:
+def pieces(codes: np.ndarray, borders: np.ndarray, language: Automaton) -> np.ndarray:
     """How many longest matches each text is made of. Texts are read in stretches of _PIECE symbols, all stretches at once."""
     sizes = np.diff(borders)
     counts = -(-sizes // _PIECE)
@@ -143,9 +170,9 @@ def pieces(codes: np.ndarray, borders: np.ndarray, moves: np.ndarray) -> np.ndar
         if not n:
             break
         code = codes[start[:n] + step]
-        onward = moves[state[:n] * _SYMBOLS + code]
+        onward = language.move(state[:n], code)
         stuck = np.flatnonzero(onward == 0)
-        onward[stuck] = moves[code[stuck]]
+        onward[stuck] = language.move(np.zeros(len(stuck), np.int64), code[stuck])
         found[stuck] += 1
         state[:n] = onward
     return np.bincount(document[order], found, len(sizes))
