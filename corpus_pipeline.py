@@ -19,18 +19,30 @@ from litmine.llm.piece_encoding import decode_pieces, encode_pieces
 from litmine.session import read_table, run_dir
 
 
+def numbered(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """The table with a number in place of each column's name, so that no name clashes with a result, and the new names."""
+    names = {name: f"column {i}" for i, name in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; those without any letter go."""
-    return identify_languages(docs, learn_languages(docs)).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    """Documents in a language that the labelled ones teach; those with a null text or without any letter go.
+
+    Without any labelled document no language is known, and none stays. Repeated rows are judged one by one.
+    """
+    own, names = numbered(docs)
+    known = learn_languages(own, names["text"], names["lang"], names["doc_id"])
+    return identify_languages(own, known, names["text"]).where(F.col("lang_pred") != UNKNOWN).select(*names.values()).toDF(*names)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the lines that an earlier document has; n_chars tells their new length.
 
-    A document whose every line with text stands in earlier ones goes altogether.
+    A document whose every line with text stands in earlier ones goes altogether. Rows with the same id are one document.
     """
-    kept = dedup_lines(docs).where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
-    return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    own, names = numbered(docs)
+    kept = dedup_lines(own, names["doc_id"], names["text"]).where((F.col("n_dropped") == 0) | F.col(names["text"]).rlike(r"\S"))
+    return kept.select(*names.values()).toDF(*names).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
