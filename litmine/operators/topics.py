@@ -183,17 +183,21 @@ def decode(topics: DataFrame, vocab: DataFrame, vocab_rows: int | None = None) -
     return out.select(*order, *[c for c in cols if c not in order])
 
 
+def document_mixtures(model: LDAModel, features: DataFrame, k: int) -> DataFrame:
+    """The rows with `mixture`, the inferred weight of each topic; 1/k each for a document without vocabulary terms."""
+    mixture = F.when(F.col("n_terms") > 0, vector_to_array("topicDistribution")).otherwise(F.array_repeat(F.lit(1.0 / k), k))
+    return model.transform(features).withColumn("mixture", mixture)
+
+
 def document_topics(model: LDAModel, features: DataFrame, k: int, keep_empty: bool = False) -> DataFrame:
     """(doc_id, topic, weight): each document's inferred topic mixture.
 
-    Documents without vocabulary terms are dropped unless `keep_empty`; then
-    they get the symmetric prior's mixture, 1/k for every topic.
+    Documents without vocabulary terms are dropped unless `keep_empty`.
     """
-    scored = model.transform(features)
+    scored = document_mixtures(model, features, k)
     if not keep_empty:
         scored = scored.where(F.col("n_terms") > 0)
-    dist = F.when(F.col("n_terms") > 0, vector_to_array("topicDistribution")).otherwise(F.array_repeat(F.lit(1.0 / k), k))
-    return scored.select("doc_id", F.posexplode(dist).alias("topic", "weight")).select(
+    return scored.select("doc_id", F.posexplode("mixture").alias("topic", "weight")).select(
         "doc_id", F.col("topic").cast("int").alias("topic"), "weight"
     )
 

@@ -115,6 +115,8 @@ class Classification:
     model: nb.LabelledModel
     predictions: DataFrame  # (rec_id, label, prediction)
     words: list[str]
+    train_features: DataFrame  # (doc_id, features, n_terms, label)
+    test_features: DataFrame
 
 
 def usable_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +140,7 @@ def train_classifier(records: DataFrame, words: list[str], is_test, vocab_size:
     test_vectors = voc.count_vectors(voc.doc_term_counts(test_tokens), corpus.vocab, corpus.vocab_rows)
     test_features = tp.pack_vectors(test_ids.select("doc_id"), test_vectors, corpus.vocab_rows, corpus.n_docs).join(test_ids, "doc_id")
     predictions = nb.predict(model, test_features).select("doc_id", "label", "prediction")
-    return Classification(corpus, model, predictions, words)
+    return Classification(corpus, model, predictions, words, train_features, test_features)
 
 
 def classification(spark: SparkSession, data_dir: str) -> Classification:
