@@ -15,15 +15,17 @@ from pyspark import StorageLevel
 from pyspark.ml.clustering import LDA, DistributedLDAModel, LDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from litmine.operators.vocabulary import term_lookup
+from litmine.session import run_dir
 
 ALGORITHMS = ("em", "online")
 AUTO = -1.0  # a prior of -1 lets the optimizer choose it
 MIN_PARTITIONS, DOCS_A_PARTITION = 8, 10_000  # of packed vectors
+DRIVER_TERMS = 100_000  # longest vocabulary whose topic weights pass through Spark's driver
 
 
 @dataclass(frozen=True)
@@ -130,14 +132,37 @@ def train(features: DataFrame, settings: LdaSettings, n_docs: int, checkpoint_di
             sc.setCheckpointDir(previous)
 
 
+def stored_counts(model: DistributedLDAModel) -> DataFrame:
+    """(topic, term_id, expected_count) from the model as MLlib stores it, a row for each term, never gathered in one place."""
+    spark = SparkSession.active()
+    path = run_dir(spark, "em_model")
+    model.write().save(path)
+    terms = spark.read.parquet(f"{path}/oldModel/data/topicCounts").where("id < 0")  # documents have numbers from 0 on
+    counts = F.posexplode(vector_to_array("topicWeights")).alias("topic", "expected_count")
+    return terms.select((-F.col("id") - 1).cast("int").alias("term_id"), counts).select("topic", "term_id", "expected_count")
+
+
+def completion_score(model: LDAModel, seen: DataFrame, rest: DataFrame, k: int) -> float | None:
+    """Mean log-likelihood of the words in rest (doc_id, term_id, n), given each document's topics inferred from seen."""
+    mixtures = document_mixtures(model, seen, k).select("doc_id", "mixture")
+    by_topic = F.array_sort(F.collect_list(F.struct("topic", "weight")))
+    words = topic_weights(model).groupBy("term_id").agg(by_topic.alias("topics"))
+    chance = F.aggregate(F.zip_with("mixture", "topics.weight", lambda share, weight: share * weight), F.lit(0.0), lambda total, x: total + x)
+    told = rest.join(mixtures, "doc_id").join(words, "term_id").select("n", F.log(chance).alias("score"))
+    return told.agg(F.sum(F.col("n") * F.col("score")) / F.sum("n")).first()[0]
+
+
 def topic_weights(model: LDAModel) -> DataFrame:
     """(topic, term_id, weight): every term's weight in every topic, summing to 1 per topic.
 
     Taken from MLlib's `describeTopics` over the whole vocabulary, so the table
-    is built on the JVM; for expectation-maximisation a weight is the term's
+    is built on the JVM; a vocabulary of more than DRIVER_TERMS is read from the
+    stored model instead.  For expectation-maximisation a weight is the term's
     expected count over the topic's total, for online the variational
     parameter over its total.
     """
+    if isinstance(model, DistributedLDAModel) and model.vocabSize() > DRIVER_TERMS:
+        return normalise_topics(stored_counts(model).withColumnRenamed("expected_count", "value"))
     described = model.describeTopics(model.vocabSize())
     return described.select(
         F.col("topic").cast("int").alias("topic"),
@@ -152,6 +177,8 @@ def topic_totals(model: LDAModel) -> list[float]:
 
 def expected_counts(model: LDAModel) -> DataFrame:
     """(topic, term_id, expected_count) of an expectation-maximisation model."""
+    if isinstance(model, DistributedLDAModel) and model.vocabSize() > DRIVER_TERMS:
+        return stored_counts(model)
     totals = F.array(*[F.lit(t) for t in topic_totals(model)])
     return topic_weights(model).select(
         "topic", "term_id", (F.col("weight") * F.element_at(totals, F.col("topic") + 1)).alias("expected_count")

@@ -168,7 +168,9 @@ def approx_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_doc_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 0.5, 0.9 and 0.99 quantiles of document length (kept tokens), exact maximum."""
-    lengths = doc_token_counts(spark, data_dir).select(F.col("n_kept").alias("length"))
+    src = article_input(_lines(spark, data_dir))
+    kept = article_tokens(src, builtin_words()).groupBy("doc_id").agg(F.count("*").alias("length"))
+    lengths = src.doc_ids.join(kept, "doc_id", "left").select(F.coalesce("length", F.lit(0).cast("long")).alias("length"))
     return sketches.quantiles(lengths, "length", [0.5, 0.9, 0.99])
 
 

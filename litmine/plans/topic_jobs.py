@@ -140,10 +140,9 @@ def lda_em_checkpointed(
 
 
 def avg_log_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(algorithm, avg_log_likelihood): the fit score of em; null for online."""
+    """(algorithm, avg_log_likelihood): the fit score of em; null for online, which has none, so it isn't trained."""
     em = fit_articles(spark, data_dir).avg_log_likelihood()
-    online = fit_articles(spark, data_dir, ONLINE_DEFAULTS).avg_log_likelihood()
-    return spark.createDataFrame([("em", em), ("online", online)], "algorithm string, avg_log_likelihood double")
+    return spark.createDataFrame([("em", em), ("online", None)], "algorithm string, avg_log_likelihood double")
 
 
 def top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,22 +258,31 @@ def topic_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def choose_topic_count(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = (5, 10, 20)) -> DataFrame:
-    """(k, avg_log_likelihood, log_perplexity, chosen): one em fit per k; the best fit score is chosen.
+    """(k, avg_log_likelihood, held_out_log_likelihood, chosen): one em fit per k; the best held-out score is chosen."""
+    src = article_input(read_table(spark, data_dir, "article_lines"))
+    return compare_topic_counts(prepare(src.doc_ids, article_tokens(src, builtin_words())), ks)
+
+
+def compare_topic_counts(corpus: Corpus, ks: tuple[int, ...], settings: tp.LdaSettings = EM_DEFAULTS) -> DataFrame:
+    """Scores of one model per topic count, trained on four fifths of the documents; ties go to fewer topics.
 
-    The corpus is prepared once and reused by every fit.
+    Each other document is cut in two by its words: its topics are inferred from one half, and the other half is scored
+    with them. The score of the training documents is reported too, but it favours more topics. Without any word to score
+    the held-out column is null and the training score decides. The vocabulary is that of the whole corpus.
     """
-    src = article_input(read_table(spark, data_dir, "article_lines"))
-    corpus = prepare(src.doc_ids, article_tokens(src, builtin_words()))
-    features = tp.pack_vectors(corpus.doc_ids, corpus.vectors, corpus.vocab_rows, corpus.n_docs)
+    spark, held_out = corpus.doc_ids.sparkSession, F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
+    train_ids, test_ids = corpus.doc_ids.where(~held_out), corpus.doc_ids.where(held_out)
+    n_train = train_ids.count()
+    features = tp.pack_vectors(train_ids, corpus.vectors.where(~held_out), corpus.vocab_rows, n_train)
+    shown = F.pmod(F.xxhash64("doc_id", "term_id"), F.lit(2)) == 0
+    test = corpus.vectors.where(held_out)
+    seen = tp.pack_vectors(test_ids, test.where(shown), corpus.vocab_rows, corpus.n_docs - n_train)
     rows = []
     for k in ks:
-        model = tp.train(features, replace(EM_DEFAULTS, k=k), corpus.n_docs)
-        rows.append((k, tp.avg_log_likelihood(model, corpus.n_docs), float(model.logPerplexity(features))))
-    best = max(rows, key=lambda r: r[1])[0]
-    return spark.createDataFrame(
-        [(k, ll, lp, k == best) for k, ll, lp in rows],
-        "k int, avg_log_likelihood double, log_perplexity double, chosen boolean",
-    )
+        model = tp.train(features, replace(settings, k=k), n_train)
+        rows.append((k, tp.avg_log_likelihood(model, n_train), tp.completion_score(model, seen, test.where(~shown), k)))
+    best = max(rows, key=lambda r: (r[1] if r[2] is None else r[2], -r[0]))[0]
+    return spark.createDataFrame([(*row, row[0] == best) for row in rows], "k int, avg_log_likelihood double, held_out_log_likelihood double, chosen boolean")
 
 
 def topic_model_lines(spark: SparkSession, data_dir: str) -> DataFrame:

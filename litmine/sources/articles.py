@@ -38,14 +38,11 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 def assemble_documents(lines: DataFrame) -> DataFrame:
     """Whole file text: its lines in line_no order joined with single spaces.
 
-    Lines are taken exactly as stored; nothing is trimmed or normalised.
+    Lines are taken exactly as stored; nothing is trimmed or normalised.  Copies of
+    a row are dropped while a file's lines are gathered, so the text moves once.
     """
-    ordered = F.array_sort(F.collect_list(F.struct("line_no", "line")))
-    return (
-        distinct_lines(lines)
-        .groupBy("file")
-        .agg(F.concat_ws(" ", F.transform(ordered, lambda s: s["line"])).alias("text"))
-    )
+    ordered = F.array_sort(F.collect_set(F.struct("line_no", "line")))
+    return lines.groupBy("file").agg(F.concat_ws(" ", F.transform(ordered, lambda s: s["line"])).alias("text"))
 
 
 def extract_section(docs: DataFrame) -> DataFrame:
@@ -138,8 +135,8 @@ def document_ids(layout: DataFrame) -> DataFrame:
 
 
 def section_text(pieces: DataFrame) -> DataFrame:
-    """Join each file's body pieces in line order: (doc_id, section)."""
-    ordered = F.array_sort(F.collect_list(F.struct("line_no", "piece")))
+    """Join each file's body pieces in line order, copies of a piece once: (doc_id, section)."""
+    ordered = F.array_sort(F.collect_set(F.struct("line_no", "piece")))
     return pieces.groupBy("file").agg(
         F.concat_ws(" ", F.transform(ordered, lambda s: s["piece"])).alias("section")
     ).withColumnRenamed("file", "doc_id")
@@ -148,11 +145,12 @@ def section_text(pieces: DataFrame) -> DataFrame:
 def corpus_text(lines: DataFrame) -> DataFrame:
     """Cleaned article documents (doc_id, text): body sections, cleaned.
 
-    The marker layout is counted first so that a bounded one is broadcast.
+    The marker layout is counted first so that a bounded one is broadcast.  Only
+    lines with a marker are made distinct for it; copies of all others are dropped
+    where a file's body is joined, so the text moves once.
     """
-    distinct = distinct_lines(lines)
-    layout = marker_layout(distinct).persist()
-    pieces = section_pieces(lines, layout, distinct, layout.count())
+    layout = marker_layout(distinct_lines(lines)).persist()
+    pieces = section_pieces(lines, layout, lines.select("file", "line_no", "line"), layout.count())
     return section_text(pieces).select("doc_id", clean_text("section").alias("text"))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from litmine.functions.text import clean_text
+from litmine.plans.article_jobs import approx_doc_length_quantiles
 from litmine.sources import articles
 
 # Made-up article files, as (file, [lines]).
@@ -76,3 +77,17 @@ def test_audit_statuses(spark):
     assert audit["one_line.txt"][2:] == (3, "ok")
     extra = {"x.txt": ["==== a", "==== b", "==== c", "==== d"]}
     assert articles.section_audit(lines_df(spark, extra)).collect()[0].status == "extra_markers"
+
+
+def test_text_of_articles_moves_once(spark, small_dir):
+    """Lines with a marker are few; all others go through one exchange, by file."""
+    lines = spark.read.parquet(f"{small_dir}/article_lines.parquet")
+    for job in (articles.assemble_documents, articles.corpus_text):
+        assert job(lines)._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0].count("Exchange hashpartitioning") == 1
+
+
+def test_length_quantiles_of_three_articles(spark, tmp_path):
+    rows = [(f"f{i}", n, line) for i in range(3) for n, line in enumerate(["==== Front", "==== Body", "tumor cell " * i, "==== Refs"])]
+    spark.createDataFrame(rows, "file string, line_no long, line string").write.parquet(f"{tmp_path}/article_lines.parquet")
+    found = approx_doc_length_quantiles(spark, str(tmp_path)).collect()
+    assert [(r.q, r.value, r.max_length) for r in sorted(found)] == [(0.5, 3, 5), (0.9, 5, 5), (0.99, 5, 5)]

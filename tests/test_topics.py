@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from litmine.operators import topics as tp
-from litmine.plans.corpus import explode_tokens, kept_tokens
-from litmine.plans.topic_jobs import dominant_topic, fit, top_documents
+from litmine.plans.corpus import explode_tokens, kept_tokens, prepare
+from litmine.plans.topic_jobs import compare_topic_counts, dominant_topic, fit, top_documents
 
 VOCAB_A = [f"alpha{c}" for c in "abcdefghijklmnopqrst"]
 VOCAB_B = [f"beta{c}" for c in "abcdefghijklmnopqrst"]
@@ -119,3 +119,23 @@ def test_umass_coherence_matches_direct_count(spark):
                 d_ml = sum(1 for s in docs.values() if terms[l] in s and terms[m] in s)
                 want += math.log((d_ml + 1) / d_l)
         assert math.isclose(got[topic], want, rel_tol=1e-12)
+
+
+def test_weights_of_a_long_vocabulary_equal_those_from_the_model(spark, monkeypatch):
+    run = fit(*planted(spark, 40), tp.LdaSettings(k=3, max_iterations=3), 1000, 1, 0.9)
+    told = lambda rows: {(r.topic, r.term_id): r[2] for r in rows.collect()}
+    gathered = [told(rows()) for rows in (run.weights, run.expected_counts)]
+    monkeypatch.setattr(tp, "DRIVER_TERMS", 5)
+    for stored, expected in zip((told(run.weights()), told(run.expected_counts())), gathered):
+        assert stored == pytest.approx(expected, rel=1e-9) and len(stored) == 3 * 40
+
+
+def test_held_out_words_tell_how_many_topics_there_are(spark):
+    """Made-up documents about two of five subjects each, every subject with words of its own."""
+    rng = random.Random(5)
+    subjects = [[f"{name}{c}" for c in "abcdefghijklmnop"] for name in ("cell", "heart", "brain", "virus", "bone")]
+    texts = [" ".join(rng.choice(rng.choice(two)) for _ in range(80)) for two in (rng.sample(subjects, 2) for _ in range(300))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    corpus = prepare(docs.select("doc_id"), explode_tokens(kept_tokens(docs, "doc_id", "text", [])), 1000, 2, 0.9)
+    rows = compare_topic_counts(corpus, (2, 3, 5, 9), tp.LdaSettings(max_iterations=40, doc_concentration=1.1, topic_concentration=1.1)).collect()
+    assert [r.k for r in rows if r.chosen] == [5], rows
