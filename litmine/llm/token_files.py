@@ -154,8 +154,8 @@ class WordTokens(dict):
     def encode(self, text: bytes) -> bytes:
         if not self.by_words or b"<|" in text:
             return self._ids(text)
-        # A few letters join with a combining mark, which begins with this byte, in lower case only.
-        plain = text if b"\xcc" in text else text.lower()
+        # A few letters join with a combining mark, which begins with one of these bytes, in lower case only.
+        plain = text if b"\xcc" in text or b"\xcd" in text else text.lower()
         return b"".join(map(self.__getitem__, plain.replace(b"\n", b" ").split(b" ")))
 
     def __missing__(self, word: bytes) -> bytes:

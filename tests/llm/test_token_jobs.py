@@ -12,7 +12,7 @@ from litmine.llm.rans import LANES, STEPS, Coder
 from litmine.llm.token_files import read_tokens, write_tokens
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
-TEXTS = ["The cat sat, on the mat.\nIt's  a DOG!..", None, "", " lead and trail ", "ÄÖ ñandú 中文字 🙂 é", "a▁b ▁ c", "<|endoftext|> x<|ENDOFTEXT|>", "tab\tand\r\nline", "long" * 5000, "The cat sat, on the mat.", "GELDİ. GELDİ, É. H\u0331 J\u030c."]
+TEXTS = ["The cat sat, on the mat.\nIt's  a DOG!..", None, "", " lead and trail ", "ÄÖ ñandú 中文字 🙂 é", "a▁b ▁ c", "<|endoftext|> x<|ENDOFTEXT|>", "tab\tand\r\nline", "long" * 5000, "The cat sat, on the mat.", "GELDİ. GELDİ, É. H\u0331 J\u030c.", "T\u0344 W\u0344 x"]
 
 
 def rows(spark, texts):
