@@ -33,6 +33,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, id_column: st
 
     Null and empty texts have no words and no hits; items without words match nothing. Rows that repeat an id count as
     one document, with their words told together. Items that repeat an id count as one. Rows without an id are one row.
+    An empty table of documents gives no rows; an empty benchmark gives documents without hits.
     """
     spark = documents.sparkSession
     rows = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
@@ -65,7 +66,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, id_column: st
         .select("doc_id", "items", F.expr("aggregate(hits, struct(0L AS n, 0L AS stop), (a, h) -> struct(a.n + greatest(h.stop - greatest(h.start, a.stop), 0L) AS n, greatest(a.stop, h.stop) AS stop)).n").alias("n_hit"))
     )
     counted = found.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"))
-    return counted.join(hits, "doc_id", "left").select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"))
+    hits = hits.withColumnRenamed("doc_id", "of_doc")
+    return counted.join(hits, F.col("doc_id").eqNullSafe(F.col("of_doc")), "left").select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 
 
 def _windows(window_words: int) -> Callable:
