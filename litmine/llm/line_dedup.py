@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from litmine.llm.words import WHITESPACE, utf8, with_results
+from litmine.session import run_dir
 
 #: UTF-8 takes up to four bytes a character, so a longer key has more characters than this many quarters.
 _BYTES_A_CHARACTER = 4
@@ -53,7 +54,10 @@ def dedup_lines(documents: DataFrame, id_column: str = "doc_id", text_column: st
             yield pa.record_batch([batch.column(2), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(before, pa.int64()), pa.array(dropped, pa.int64())], schema.names)
 
     lines = rows.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(keys, T.StructType([T.StructField("doc_id", of_id), T.StructField("line_key", T.BinaryType())]))
-    shared = lines.groupBy("line_key").agg(F.count_distinct("doc_id").alias("n_documents"), F.min("doc_id").alias("keeper")).where(F.col("n_documents") >= min_documents)
+    # Written, so that Spark can split a line that very many documents hold in the join below.
+    path = run_dir(documents.sparkSession, "shared-lines")
+    lines.groupBy("line_key").agg(F.count_distinct("doc_id").alias("n_documents"), F.min("doc_id").alias("keeper")).where(F.col("n_documents") >= min_documents).write.parquet(path)
+    shared = documents.sparkSession.read.parquet(path)
     lost = lines.join(shared, "line_key").where("doc_id <> keeper").groupBy("doc_id").agg(F.collect_set("line_key").alias("lost"))
     return rows.join(lost, "doc_id", "left").select("text", "lost", "others").mapInArrow(rebuild, schema).select("others.*", f"`{text_column}`", "n_lines", "n_dropped").select(*[f"`{c}`" for c in documents.columns if c not in schema.names[2:]], "n_lines", "n_dropped")
 
