@@ -14,14 +14,14 @@ BUILTIN_STOP_WORDS_VALUES = """('i'), ('me'), ('my'), ('myself'), ('we'), ('our'
 WS_CLASS = r"[ \t\n\x0B\f\r]"
 
 
-def clean_sql(expr: str) -> str:
-    """SQL for the cleaning of one text expression."""
+def clean_sql(expr: str, gap: str = " ") -> str:
+    """SQL for the cleaning of one text expression, with `gap` for all that is removed."""
     runs = r"'[\p{L}\p{Mn}\p{Nd}_]+|[^\p{L}\p{Mn}\p{Nd}_]+'"
     marked = (
         f"array_to_string(list_transform(regexp_extract_all({expr}, {runs}), "
         r"lambda x: CASE WHEN regexp_full_match(x, '\p{L}{1,2}') THEN '.' ELSE x END), '')"
     )
-    return rf"regexp_replace({marked}, '(?:[!(),.:;?\\]|\p{{Nd}}{{4}}){WS_CLASS}*', ' ', 'g')"
+    return rf"regexp_replace({marked}, '(?:[!(),.:;?\\]|\p{{Nd}}{{4}}){WS_CLASS}*', '{gap}', 'g')"
 
 
 def tokens_sql(expr: str) -> str:
