@@ -1,4 +1,4 @@
-"""Jobs that help to choose and compare document classifiers before a long run."""
+"""Jobs that choose and compare document classifiers before a long run, and carry the classes over to the articles."""
 
 from __future__ import annotations
 
@@ -13,9 +13,10 @@ from litmine.operators import classify as nb
 from litmine.operators import topics as tp
 from litmine.operators import vocabulary as voc
 from litmine.operators.cross_validation import held_out_predictions
-from litmine.plans.corpus import explode_tokens, kept_tokens, stop_words
-from litmine.plans.labeled_jobs import CLASSIFY_MIN_DF, EXTRA_LIST, classification, usable_records
-from litmine.session import run_dir
+from litmine.operators.label_spreading import spread_labels
+from litmine.plans.corpus import article_input, article_tokens, explode_tokens, kept_tokens, prepare, stop_words
+from litmine.plans.labeled_jobs import CLASSIFY_MAX_DF, CLASSIFY_MIN_DF, CLASSIFY_VOCAB_SIZE, EXTRA_LIST, classification, usable_records
+from litmine.session import read_table, run_dir
 from litmine.sinks import write_table
 
 FOLDS = 5
@@ -64,3 +65,29 @@ def classify_topics_as_features(spark: SparkSession, data_dir: str, out_dir: str
     scores = [nb.accuracy(found.withColumnRenamed(f"{name}_prediction", "prediction")).withColumn("features", F.lit(name)) for name in ("topic", "count")]
     write_table(scores[0].union(scores[1]), os.path.join(path, "accuracy"))
     return found
+
+
+def label_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(doc_id, first_label, label): each article's class, learnt from the labelled records and the articles together.
+
+    first_label is what the records alone teach. Articles without vocabulary words get the commonest class. Without usable
+    records there are no classes to give, which is an error.
+    """
+    words = stop_words(spark, data_dir, EXTRA_LIST)
+    records = usable_records(spark, data_dir).select(F.concat(F.lit("record "), "rec_id").alias("doc_id"), "label", "text")
+    labels = [row.label for row in records.select("label").distinct().orderBy("label").collect()]
+    if not labels:
+        raise ValueError("no labelled record has a text and a known class")
+    source = article_input(read_table(spark, data_dir, "article_lines"))
+    article = F.concat(F.lit("article "), "doc_id").alias("doc_id")
+    documents = records.select("doc_id", "label").unionByName(source.doc_ids.select(article), allowMissingColumns=True)
+    tokens = explode_tokens(kept_tokens(records, "doc_id", "text", words)).union(article_tokens(source, words).select(article, "term"))
+    corpus = prepare(documents.select("doc_id"), tokens, CLASSIFY_VOCAB_SIZE, CLASSIFY_MIN_DF, CLASSIFY_MAX_DF)
+    path = run_dir(spark, "label_spreading")
+    entries = corpus.vectors.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("term_id", "n"))).alias("entries"))
+    none = F.array().cast("array<int>")
+    counts = F.coalesce("entries.n", none.cast("array<bigint>")).alias("counts")
+    documents.join(entries, "doc_id", "left").select("doc_id", "label", F.coalesce("entries.term_id", none).alias("terms"), counts).write.parquet(path)
+    stored = spark.read.parquet(path)
+    articles = stored.where("label IS NULL").select(F.substring("doc_id", len("article ") + 1, 1 << 30).alias("doc_id"), "terms", "counts")
+    return spread_labels(stored.where("label IS NOT NULL"), labels, articles, corpus.vocab_rows)
