@@ -13,7 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_DOCUMENTS = -1  # stands for a term in the row that counts documents
+from litmine.operators import term_sums
+
+_DOCUMENTS = -1  # the row after the terms counts documents
 
 
 def spread_labels(labeled: DataFrame, labels: list[str], unlabeled: DataFrame, vocab_size: int, turns: int = 10) -> DataFrame:
@@ -24,25 +26,14 @@ def spread_labels(labeled: DataFrame, labels: list[str], unlabeled: DataFrame, v
     the driver have a cell for each term of the capped vocabulary and class.
     """
     number = F.array_position(F.array(*map(F.lit, labels)), F.col("label")) - 1
-    given = _summed(labeled.select("terms", "counts", number.cast("int").alias("label")).mapInArrow(_known(len(labels), vocab_size), _sums_schema()), len(labels), vocab_size)
+    shape = (vocab_size + 1, len(labels))
+    given = term_sums.total(labeled.select("terms", "counts", number.cast("int").alias("label")).mapInArrow(_known(shape), term_sums.SCHEMA), shape)
     first = model = _fit(given)
     for _ in range(turns):
-        model = _fit(given + _summed(unlabeled.select("terms", "counts").mapInArrow(_expected(model), _sums_schema()), len(labels), vocab_size))
+        model = _fit(given + term_sums.total(unlabeled.select("terms", "counts").mapInArrow(_expected(model), term_sums.SCHEMA), shape))
     return unlabeled.mapInArrow(_labels(first, model, labels), "doc_id string, first_label string, label string")
 
 
-def _sums_schema() -> str:
-    return "term_id int, sums array<double>"
-
-
-def _summed(parts: DataFrame, classes: int, vocab_size: int) -> np.ndarray:
-    """The sums of all tasks: a row for each term and a last one for documents."""
-    total = np.zeros((vocab_size + 1, classes))
-    for row in parts.groupBy("term_id").agg(F.array(*(F.sum(F.col("sums")[i]) for i in range(classes))).alias("sums")).collect():
-        total[row.term_id] = row.sums
-    return total
-
-
 def _fit(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Log-probabilities of the classes, and of each term in each class."""
     words, documents = sums[:_DOCUMENTS], sums[_DOCUMENTS]
@@ -53,24 +44,14 @@ def _scores(model: tuple[np.ndarray, np.ndarray], terms: np.ndarray, counts: np.
     return model[0] + (model[1][terms] * counts[:, None]).sum(axis=0)
 
 
-def _vectors(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for terms, counts in zip(batch["terms"], batch["counts"]):
-        yield terms.values.to_numpy(), counts.values.to_numpy()
-
-
-def _sums(sums: np.ndarray) -> pa.RecordBatch:
-    terms = np.append(np.arange(len(sums) - 1), _DOCUMENTS)
-    return pa.record_batch([pa.array(terms, pa.int32()), pa.array(sums.tolist(), pa.list_(pa.float64()))], ["term_id", "sums"])
-
-
-def _known(classes: int, vocab_size: int) -> Callable:
+def _known(shape: tuple[int, int]) -> Callable:
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((vocab_size + 1, classes))
+        sums = np.zeros(shape)
         for batch in batches:
-            for (terms, counts), label in zip(_vectors(batch), batch["label"].to_pylist()):
+            for (terms, counts), label in zip(term_sums.unpacked(batch), batch["label"].to_pylist()):
                 sums[terms, label] += counts
                 sums[_DOCUMENTS, label] += 1
-        yield _sums(sums)
+        yield term_sums.partial(sums)
 
     return known
 
@@ -79,13 +60,13 @@ def _expected(model: tuple[np.ndarray, np.ndarray]) -> Callable:
     def expected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((len(model[1]) + 1, len(model[0])))
         for batch in batches:
-            for terms, counts in _vectors(batch):
+            for terms, counts in term_sums.unpacked(batch):
                 scores = _scores(model, terms, counts)
                 share = np.exp(scores - scores.max())
                 share /= share.sum()
                 sums[terms] += counts[:, None] * share
                 sums[_DOCUMENTS] += share
-        yield _sums(sums)
+        yield term_sums.partial(sums)
 
     return expected
 
@@ -93,7 +74,7 @@ def _expected(model: tuple[np.ndarray, np.ndarray]) -> Callable:
 def _labels(first: tuple, last: tuple, labels: list[str]) -> Callable:
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [[labels[_scores(model, *vector).argmax()] for vector in _vectors(batch)] for model in (first, last)]
+            found = [[labels[_scores(model, *vector).argmax()] for vector in term_sums.unpacked(batch)] for model in (first, last)]
             yield pa.record_batch([batch["doc_id"], *(pa.array(names, pa.string()) for names in found)], ["doc_id", "first_label", "label"])
 
     return label

@@ -14,6 +14,7 @@ from litmine.operators import topics as tp
 from litmine.operators import vocabulary as voc
 from litmine.operators.cross_validation import held_out_predictions
 from litmine.operators.label_spreading import spread_labels
+from litmine.operators.term_sums import packed
 from litmine.plans.corpus import article_input, article_tokens, explode_tokens, kept_tokens, prepare, stop_words
 from litmine.plans.labeled_jobs import CLASSIFY_MAX_DF, CLASSIFY_MIN_DF, CLASSIFY_VOCAB_SIZE, EXTRA_LIST, classification, usable_records
 from litmine.session import read_table, run_dir
@@ -84,10 +85,7 @@ def label_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     tokens = explode_tokens(kept_tokens(records, "doc_id", "text", words)).union(article_tokens(source, words).select(article, "term"))
     corpus = prepare(documents.select("doc_id"), tokens, CLASSIFY_VOCAB_SIZE, CLASSIFY_MIN_DF, CLASSIFY_MAX_DF)
     path = run_dir(spark, "label_spreading")
-    entries = corpus.vectors.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("term_id", "n"))).alias("entries"))
-    none = F.array().cast("array<int>")
-    counts = F.coalesce("entries.n", none.cast("array<bigint>")).alias("counts")
-    documents.join(entries, "doc_id", "left").select("doc_id", "label", F.coalesce("entries.term_id", none).alias("terms"), counts).write.parquet(path)
+    packed(documents, corpus.vectors).write.parquet(path)
     stored = spark.read.parquet(path)
     articles = stored.where("label IS NULL").select(F.substring("doc_id", len("article ") + 1, 1 << 30).alias("doc_id"), "terms", "counts")
     return spread_labels(stored.where("label IS NOT NULL"), labels, articles, corpus.vocab_rows)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from litmine.functions.stopwords import builtin_words
+from litmine.operators import term_sums, topic_updates
 from litmine.operators import topics as tp
 from litmine.operators import vocabulary as voc
 from litmine.plans.corpus import (
@@ -28,7 +29,7 @@ from litmine.plans.corpus import (
     stop_words,
 )
 from litmine.session import read_table, run_dir, utc_instant, utc_wallclock
-from litmine.sinks import write_table
+from litmine.sinks import VersionedTable, write_table
 from litmine.sources import articles
 
 EM_DEFAULTS = tp.LdaSettings()
@@ -366,6 +367,30 @@ def held_out_log_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(split.n_new, n_tok, value)], "n_docs bigint, n_tokens bigint, log_perplexity double")
 
 
+def update_topic_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """(topic, term_id, before, after): the older articles' model before and after it has learnt the newly listed ones.
+
+    Each month of listing is one batch, oldest first. The model is saved after every batch, beside its vocabulary, so that
+    the next month can start from `topic_updates.load`.
+    """
+    split = split_new_articles(spark, data_dir)
+    path = out_dir or run_dir(spark, "updated_topic_model")
+    month = F.date_format(F.min(utc_wallclock(F.col("listed_at"), spark)), "yyyy-MM").alias("month")
+    listed = _listing(spark, data_dir, "listed_at").groupBy(F.col("file").alias("doc_id")).agg(month)
+    write_table(split.run.corpus.vocab, os.path.join(path, "vocabulary"))
+    write_table(term_sums.packed(split.new_ids.join(listed, "doc_id"), split.new_vectors), os.path.join(path, "new_articles"), ["month"])
+    schema = "doc_id string, terms array<int>, counts array<bigint>, month string"
+    new = spark.read.schema(schema).parquet(os.path.join(path, "new_articles"))
+    settings, models = split.run.settings, VersionedTable(spark, os.path.join(path, "model"))
+    state = topic_updates.TopicState(split.run.model.topicsMatrix().toArray(), settings.max_iterations, split.run.corpus.n_docs)
+    topic_updates.save(state, models)
+    before = models.read().select("topic", "term_id", F.col("value").alias("before"))
+    for row in new.select("month").distinct().orderBy("month").collect():
+        state = topic_updates.learn(state, new.where(F.col("month") == row.month), settings)
+        topic_updates.save(state, models)
+    return before.join(models.read().select("topic", "term_id", F.col("value").alias("after")), ["topic", "term_id"])
+
+
 def fit_text_table(spark: SparkSession, data_dir: str, table: str = "documents", settings: tp.LdaSettings = EM_DEFAULTS) -> TopicRun:
     """The default job over any stored table of texts (doc_id, text): every row is a document."""
     settings = settings.validated()
