@@ -14,8 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Cells of a block, of 4 bytes each: about 1,700 terms of a vocabulary of 10,000.
+#: Cells of a block at most, of 4 bytes each: about 1,700 terms of a vocabulary of 10,000.
 BLOCK_CELLS = 1 << 24
+_BLOCKS = 12  # at least, so that a small corpus keeps several tasks busy
+_COUNTS_A_CELL = 16  # pairs of terms that a task should count for each sum that it may send on
 _ROWS_AT_ONCE = 256
 
 
@@ -33,7 +35,9 @@ def related_terms(documents: DataFrame, vocab: DataFrame, k: int = 10) -> DataFr
     """
     rows = vocab.select("term_id", "term", "df").orderBy("term_id").collect()
     size = len(rows)
-    height = max(1, BLOCK_CELLS // max(1, size))
+    height = max(1, min(BLOCK_CELLS // max(1, size), -(-size // _BLOCKS)))
+    pairs = documents.agg(F.sum(F.size("terms").cast("long") * F.size("terms"))).first()[0] or 0
+    documents = documents.coalesce(max(1, pairs // (_COUNTS_A_CELL * max(1, size) ** 2)))
     sums = [documents.mapInArrow(_shared(low, min(low + height, size), size), "term_id int, others array<int>, n array<int>") for low in range(0, size, height)]
     schema = "term string, rank int, related_term string, n_both bigint, overlap double"
     if not sums:

@@ -14,7 +14,7 @@ from litmine.functions.text import NOISE_PATTERN, tokenize
 
 MAX_WORDS = 5
 _NEAR = MAX_WORDS - 1  # words that a phrase can have on the other side of a line end
-_LINES = 4096  # line numbers that are ordered together
+_LINES = 256  # line numbers that are ordered together
 _BREAK = "\n"  # stands between phrases; no token holds it
 
 
