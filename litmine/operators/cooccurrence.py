@@ -6,7 +6,7 @@ only the sums. So a long document or a term that most documents hold costs its t
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 #: Cells of a block at most, of 4 bytes each: about 1,700 terms of a vocabulary of 10,000.
 BLOCK_CELLS = 1 << 24
 _BLOCKS = 12  # at least, so that a small corpus keeps several tasks busy
-_COUNTS_A_CELL = 16  # pairs of terms that a task should count for each sum that it may send on
+#: Pairs of terms that a task should count for each sum that it may send on.
+COUNTS_A_CELL = 64
 _ROWS_AT_ONCE = 256
 
 
@@ -35,15 +36,23 @@ def related_terms(documents: DataFrame, vocab: DataFrame, k: int = 10) -> DataFr
     """
     rows = vocab.select("term_id", "term", "df").orderBy("term_id").collect()
     size = len(rows)
-    height = max(1, min(BLOCK_CELLS // max(1, size), -(-size // _BLOCKS)))
-    pairs = documents.agg(F.sum(F.size("terms").cast("long") * F.size("terms"))).first()[0] or 0
-    documents = documents.coalesce(max(1, pairs // (_COUNTS_A_CELL * max(1, size) ** 2)))
-    sums = [documents.mapInArrow(_shared(low, min(low + height, size), size), "term_id int, others array<int>, n array<int>") for low in range(0, size, height)]
     schema = "term string, rank int, related_term string, n_both bigint, overlap double"
-    if not sums:
+    if not size:
         return documents.sparkSession.createDataFrame([], schema)
+    height = max(1, min(BLOCK_CELLS // size, -(-size // _BLOCKS)))
+    pairs = documents.agg(F.sum(F.size("terms").cast("long") * F.size("terms"))).first()[0] or 0
+    slices = max(1, int(pairs / (COUNTS_A_CELL * size**2)))
+    documents = documents.coalesce(slices)
+    counts = [_shared(low, min(low + height, size), size) for low in range(0, size, height)]
     known = documents.sparkSession.sparkContext.broadcast(([row.term for row in rows], np.array([row.df for row in rows])))
-    return reduce(DataFrame.union, sums).repartition("term_id").sortWithinPartitions("term_id").mapInArrow(_strongest(known, k), schema)
+    if slices == 1:  # each task has the whole sums of its terms
+        return reduce(DataFrame.union, [documents.mapInArrow(_one_after_the_other(count, _strongest(known, k)), schema) for count in counts])
+    sums = reduce(DataFrame.union, [documents.mapInArrow(count, "term_id int, others array<int>, n array<int>") for count in counts])
+    return sums.repartition("term_id").sortWithinPartitions("term_id").mapInArrow(_strongest(known, k), schema)
+
+
+def _one_after_the_other(first: Callable, second: Callable) -> Callable:
+    return lambda batches: second(first(batches))
 
 
 def _shared(low: int, high: int, size: int):

@@ -39,8 +39,11 @@ def test_fragments_score_less_than_complete_names(spark):
 
 
 @pytest.mark.parametrize("cells", [cooccurrence.BLOCK_CELLS, 5])
-def test_related_terms_match_plain_counting(spark, monkeypatch, cells):
+@pytest.mark.parametrize("counts", [cooccurrence.COUNTS_A_CELL, 0.5])
+def test_related_terms_match_plain_counting(spark, monkeypatch, cells, counts):
+    """In blocks of many terms or of one, and with the documents in one task or in several."""
     monkeypatch.setattr(cooccurrence, "BLOCK_CELLS", cells)
+    monkeypatch.setattr(cooccurrence, "COUNTS_A_CELL", counts)
     rng = np.random.default_rng(5)
     names = ["zinc", "Ärzte", "acid", "bone", "cell", "drug", "lone", "gene"]
     held = [sorted(rng.choice([i for i in range(8) if i != 6], rng.integers(1, 6), replace=False).tolist()) for _ in range(60)] + [[6], []]
