@@ -60,12 +60,14 @@ def _shared(low: int, high: int, size: int):
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = np.zeros((high - low, size), np.int32)
+        cells = both.reshape(-1)
         for batch in batches:
             lengths = batch["terms"].value_lengths().to_numpy()
             for terms in np.split(batch["terms"].flatten().to_numpy(), np.cumsum(lengths)[:-1]):
+                terms = terms.astype(np.int64)
                 own = terms[(terms >= low) & (terms < high)] - low
                 for start in range(0, len(own), _ROWS_AT_ONCE):
-                    both[np.ix_(own[start : start + _ROWS_AT_ONCE], terms)] += 1
+                    cells[own[start : start + _ROWS_AT_ONCE, None] * size + terms] += 1
         for start in range(0, high - low, _ROWS_AT_ONCE):
             row, other = np.nonzero(both[start : start + _ROWS_AT_ONCE])
             held, first = np.unique(row, return_index=True)
