@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from litmine.operators import em_topics
 from litmine.operators.vocabulary import term_lookup
 from litmine.session import run_dir
 
@@ -105,6 +106,8 @@ def train(features: DataFrame, settings: LdaSettings, n_docs: int, checkpoint_di
 
     Checkpoints are written only when `checkpoint_dir` is given; the folder is
     set on the Spark context for the fit and the previous one restored after.
+    Expectation-maximisation over at most DRIVER_TERMS terms is done in passes
+    over the vectors, over more by MLlib's graph.
     """
     s = settings.validated()
     lda = LDA(k=s.k, maxIter=s.max_iterations, optimizer=s.algorithm, seed=s.seed, featuresCol="features")
@@ -126,6 +129,9 @@ def train(features: DataFrame, settings: LdaSettings, n_docs: int, checkpoint_di
     else:
         lda.setCheckpointInterval(-1)
     try:
+        if s.algorithm == "em" and features.select("features").first().features.size <= DRIVER_TERMS:
+            priors = [None if _is_auto(prior) else float(prior) for prior in (s.doc_concentration, s.topic_concentration)]
+            return em_topics.fit(features, s.k, s.max_iterations, *priors, s.seed, lda.getCheckpointInterval() if checkpoint_dir else None)
         return lda.fit(features)
     finally:
         if checkpoint_dir and previous:
@@ -231,6 +237,8 @@ def document_topics(model: LDAModel, features: DataFrame, k: int, keep_empty: bo
 
 def avg_log_likelihood(model: LDAModel, n_docs: int) -> float | None:
     """Training log-likelihood per document (prior excluded); None for online models."""
+    if isinstance(model, em_topics.EmModel):
+        return model.log_likelihood() / n_docs
     if isinstance(model, DistributedLDAModel):
         return float(model.trainingLogLikelihood()) / n_docs
     return None
