@@ -25,7 +25,7 @@ from litmine.session import run_dir
 
 ALGORITHMS = ("em", "online")
 AUTO = -1.0  # a prior of -1 lets the optimizer choose it
-MIN_PARTITIONS, DOCS_A_PARTITION = 8, 10_000  # of packed vectors
+MIN_PARTITIONS, DOCS_A_PARTITION, ENTRIES_A_PARTITION = 8, 10_000, 4_000_000  # of packed vectors
 DRIVER_TERMS = 100_000  # longest vocabulary whose topic weights pass through Spark's driver
 
 
@@ -78,13 +78,14 @@ def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     return F.from_json(F.to_json(F.struct(stored.alias("vector"))), T.StructType([T.StructField("vector", VectorUDT())]))["vector"]
 
 
-def pack_vectors(doc_ids: DataFrame, vectors: DataFrame, vocab_size: int, n_docs: int) -> DataFrame:
+def pack_vectors(doc_ids: DataFrame, vectors: DataFrame, vocab_size: int, n_docs: int, n_entries: int | None = None) -> DataFrame:
     """(doc_id, features, n_terms) for every document; all-zero vectors for those without terms.
 
     Entries are gathered per document, at most one per vocabulary term.  Rows are
     hash-partitioned and sorted by doc_id, into a number of partitions that follows
-    from n_docs alone, so that a seeded fit sees the same partitioning and order
-    every time and on every cluster.
+    from n_docs and n_entries alone, so that a seeded fit sees the same partitioning
+    and order every time and on every cluster.  Every partition costs a fit a table of
+    terms and topics, so short documents share one in greater numbers.
     """
     entries = vectors.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("term_id", "n"))).alias("e"))
     entries = entries.select(
@@ -97,7 +98,10 @@ def pack_vectors(doc_ids: DataFrame, vectors: DataFrame, vocab_size: int, n_docs
         _sparse_vector(vocab_size, F.col("idx"), F.col("val")).alias("features"),
         F.coalesce(F.size("idx"), F.lit(0)).alias("n_terms"),
     )
-    partitions = max(MIN_PARTITIONS, -(-n_docs // DOCS_A_PARTITION))
+    partitions = -(-n_docs // DOCS_A_PARTITION)
+    if n_entries is not None:
+        partitions = min(partitions, -(-(n_entries + n_docs) // ENTRIES_A_PARTITION))
+    partitions = max(MIN_PARTITIONS, partitions)
     return packed.repartition(partitions, "doc_id").sortWithinPartitions("doc_id").persist(StorageLevel.MEMORY_AND_DISK)
 
 

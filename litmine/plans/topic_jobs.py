@@ -96,7 +96,8 @@ def fit(
     check_vocab_options(vocab_size, min_df, max_df)
     t0 = started if started is not None else time.perf_counter()
     corpus = prepare(doc_ids, tokens, vocab_size, min_df, max_df)
-    features = tp.pack_vectors(corpus.doc_ids, corpus.vectors, corpus.vocab_rows, corpus.n_docs)
+    n_entries = corpus.vocab.agg(F.sum("df")).first()[0]
+    features = tp.pack_vectors(corpus.doc_ids, corpus.vectors, corpus.vocab_rows, corpus.n_docs, n_entries)
     features.count()
     t1 = time.perf_counter()
     model = tp.train(features, settings, corpus.n_docs, checkpoint_dir)
@@ -290,6 +291,7 @@ def topic_model_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Online topics with every distinct stored line as its own document."""
     lines = articles.distinct_lines(read_table(spark, data_dir, "article_lines"))
     docs = lines.select(F.concat_ws("#", "file", F.col("line_no").cast("string")).alias("doc_id"), "line")
+    docs = docs.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "doc_id")  # cleaning takes long for the size of the text
     tokens = explode_tokens(kept_tokens(docs, "doc_id", "line", builtin_words()))
     run = fit(docs.select("doc_id"), tokens, ONLINE_DEFAULTS)
     return run.described()

@@ -90,3 +90,9 @@ def test_vectors_hold_every_count(spark):
     packed = topics.pack_vectors(spark.createDataFrame([(1,), (2,), (3,)], "doc_id long"), counts, 5, 3)
     assert {r.doc_id: (r.features, r.n_terms) for r in packed.collect()} == {1: (SparseVector(5, {0: 3, 4: 2}), 2), 2: (SparseVector(5, {1: 1}), 1), 3: (SparseVector(5, {}), 0)}
     assert packed.rdd.getNumPartitions() == topics.MIN_PARTITIONS
+
+
+def test_short_documents_share_partitions(spark):
+    counts = spark.createDataFrame([(1, 0, 2)], "doc_id long, term_id int, n long")
+    ids = spark.createDataFrame([(1,)], "doc_id long")
+    assert topics.pack_vectors(ids, counts, 5, 1_000_000, 5_000_000).rdd.getNumPartitions() == topics.MIN_PARTITIONS
