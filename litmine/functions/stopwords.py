@@ -49,15 +49,9 @@ def merged_words(spark: SparkSession, extra: DataFrame | None = None) -> DataFra
 def remove_stopwords(df: DataFrame, words: list[str], input_col: str = "tokens", output_col: str = "tokens") -> DataFrame:
     """Drop every token equal to a stop word, keeping order and repeats of the rest.
 
-    Runs Spark's `StopWordsRemover` (a JVM hash-set lookup per token). Tokens
-    are already lower-case, so the comparison is exact.
+    Tokens are already lower-case, so the comparison is exact.
     """
-    tmp = output_col if output_col != input_col else f"{output_col}__kept"
-    remover = StopWordsRemover(inputCol=input_col, outputCol=tmp, stopWords=sorted(set(words)), caseSensitive=True)
-    out = remover.transform(df)
-    if tmp != output_col:
-        out = out.drop(input_col).withColumnRenamed(tmp, output_col)
-    return out
+    return df.withColumn(output_col, F.filter(input_col, lambda token: ~token.isin(sorted(set(words)))))
 
 
 def word_list(words: DataFrame) -> list[str]:

@@ -20,6 +20,7 @@ from litmine.plans.corpus import (
     article_input,
     article_tokens,
     check_vocab_options,
+    prepare,
 )
 from litmine.session import read_table, run_dir
 from litmine.sources import articles
@@ -135,8 +136,8 @@ def pruned_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def doc_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: raw tokens, tokens after stop words, vocabulary tokens, distinct vocabulary terms."""
-    src, corpus = article_corpus(spark, data_dir)
-    words = builtin_words()
+    src, words = article_input(_lines(spark, data_dir)).keeping_tokens(), builtin_words()
+    corpus = prepare(src.doc_ids, article_tokens(src, words))
     raw = src.raw_tokens()
     with_kept = remove_stopwords(raw.withColumn("n_raw", F.size("raw")), words, input_col="raw", output_col="kept")
     per_doc = with_kept.groupBy("doc_id").agg(F.sum("n_raw").alias("n_raw"), F.sum(F.size("kept")).alias("n_kept"))
@@ -176,7 +177,7 @@ def approx_doc_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_heavy_terms(spark: SparkSession, data_dir: str, phi: float = 0.001) -> DataFrame:
     """Terms holding at least a share `phi` of all article tokens, found with a bounded summary."""
-    src = article_input(_lines(spark, data_dir))
+    src = article_input(_lines(spark, data_dir)).keeping_tokens()
     return sketches.heavy_hitters(article_tokens(src, builtin_words()), "term", phi)
 
 

@@ -334,7 +334,7 @@ def split_new_articles(spark: SparkSession, data_dir: str, cutoff: str = NEW_LIS
 
     Vocabulary and model see the training documents only.
     """
-    src = article_input(read_table(spark, data_dir, "article_lines"))
+    src = article_input(read_table(spark, data_dir, "article_lines")).keeping_tokens()
     listing = read_table(spark, data_dir, "article_manifest")
     new_files = (
         listing.where(F.col("listed_at") >= utc_instant(cutoff))

@@ -16,8 +16,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from litmine.functions.text import clean_text, is_blank, marker_count, section_piece, tokenize
+from litmine.functions.text import MARKER, clean_text, is_blank, marker_count, section_piece, tokenize
 
 BODY_PIECE = 2  # pieces counted from 0: before the first marker, front, body
 
@@ -25,6 +26,8 @@ BODY_PIECE = 2  # pieces counted from 0: before the first marker, front, body
 # a longer one is joined by shuffle, where adaptive execution splits hot files.
 BROADCAST_LAYOUT_FILES = 200_000
 
+LINES_TOGETHER = 1_000  # of a file, in one task
+
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (file, line_no); rows repeated identically count once.
@@ -98,35 +101,23 @@ def section_pieces(
     return (
         distinct.join(bodies, "file")
         .where(inside)
-        .select("file", "line_no", section_piece("line", piece_index).alias("piece"))
+        .select("file", "line_no", F.when(F.col("line").contains(MARKER), section_piece("line", piece_index)).otherwise(F.col("line")).alias("piece"))
     )
 
 
-def section_tokens(distinct: DataFrame, layout: DataFrame, layout_rows: int | None = None) -> DataFrame:
-    """(file, line_no, tokens): cleaned, lower-cased tokens of every body line, before stop words.
+def section_tokens(lines: DataFrame, layout: DataFrame, layout_rows: int | None = None) -> DataFrame:
+    """(file, line_no, tokens): cleaned, lower-cased tokens of every body line, before stop words; copies of a line count once.
 
-    Lines without a marker, nearly all of them, are cleaned and tokenised
-    where they already are, evenly spread by the deduplication; only lines
-    holding a marker carry their text to the join and are cut there.  With a
-    counted layout of bounded size the layout is broadcast, so no line moves.
+    Only body lines move, to be made distinct.  Neighbouring lines of a file stay together, so that its terms are
+    counted where they are, while a long file is spread over many tasks.  The number of tasks is given, since adaptive
+    execution would choose few by the size of the text, and cleaning takes long for its size.
     """
-    m = marker_count("line")
-    pre = distinct.select(
-        "file",
-        "line_no",
-        F.when(m == 0, tokenize(clean_text("line"))).alias("plain"),
-        F.when(m > 0, F.col("line")).alias("marked"),
-    )
-    inside = (F.col("line_no") >= F.col("start_line")) & (
-        F.col("end_line").isNull() | (F.col("line_no") <= F.col("end_line"))
-    )
-    piece_index = F.when(F.col("line_no") == F.col("start_line"), F.col("start_piece")).otherwise(F.lit(0))
-    cut = tokenize(clean_text(section_piece("marked", piece_index)))
-    return (
-        pre.join(_bodies(layout, layout_rows), "file")
-        .where(inside)
-        .select("file", "line_no", F.coalesce("plain", cut).alias("tokens"))
-    )
+    place = "line_no.row" if isinstance(lines.schema["line_no"].dataType, StructType) else "line_no"
+    pieces = section_pieces(lines, layout, lines.select("file", "line_no", "line"), layout_rows)
+    stretch = F.floor(F.col(place) / LINES_TOGETHER).alias("stretch")
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = pieces.select("file", "line_no", "piece", stretch).repartition(tasks, "file", "stretch").distinct()
+    return distinct.select("file", "line_no", tokenize(clean_text("piece")).alias("tokens"))
 
 
 def document_ids(layout: DataFrame) -> DataFrame:

@@ -42,3 +42,14 @@ def small_dir(data_root):
 @pytest.fixture(scope="session")
 def odd_dir(data_root):
     return os.path.join(data_root, "odd")
+
+
+@pytest.fixture(autouse=True)
+def released_tables():
+    """Tables that a test's jobs keep in memory are released after it, as all tests share one session."""
+    from pyspark.sql import SparkSession
+
+    yield
+    session = SparkSession.getActiveSession()
+    if session:
+        session.catalog.clearCache()
