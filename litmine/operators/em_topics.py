@@ -25,6 +25,7 @@ from litmine.sinks import write_table
 SCHEMA = f"terms array<int>, counts array<double>, {term_sums.SCHEMA}"  # documents without row, then the task's terms
 _TERMS, _COUNTS = pa.list_(pa.int32()), pa.list_(pa.float64())
 _ENTRIES = 500_000  # handled at once
+_PASSES_A_PLAN = 10  # then the documents are stored, since Spark can't send out tasks that follow from very many passes
 _GAMMA_SHAPE = 100.0  # MLlib's own, for inferring the topics of a document
 _STEPS, _MULTIPLIER, _ADDEND, _MASK = 1 << 16, 0x5DEECE66D, 0xB, (1 << 48) - 1  # java.util.Random's recurrence
 
@@ -53,11 +54,17 @@ def fit(features: DataFrame, k: int, iterations: int, doc_prior: float | None, t
     counts = _term_counts(passed, shape)
     for number in range(1, iterations + 1):
         step = _step(_term_chances(counts, term_prior), doc_prior)
-        before, passed = passed, _documents(passed).mapInArrow(step, SCHEMA).persist(StorageLevel.MEMORY_AND_DISK)
+        before, kept = passed, _documents(passed).mapInArrow(step, SCHEMA).persist(StorageLevel.MEMORY_AND_DISK)
+        passed = kept
         if checkpoint_every and number % checkpoint_every == 0:
-            passed = passed.checkpoint()
+            passed = kept.checkpoint()
+        elif number % _PASSES_A_PLAN == 0 and number < iterations:
+            write_table(kept, f"{path}-{number}")
+            passed = features.sparkSession.read.schema(SCHEMA).parquet(f"{path}-{number}")
         counts = _term_counts(passed, shape)
         before.unpersist()
+        if passed is not kept:
+            kept.unpersist()
     return _model(features, _documents(passed), counts, doc_prior, term_prior, seed)
 
 
