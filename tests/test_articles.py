@@ -62,6 +62,17 @@ def test_corpus_text_is_cleaned_section(spark):
     assert "front_only.txt" not in got and got["blank.txt"] == ""
 
 
+def test_lines_are_cleaned_before_they_are_gathered(spark):
+    """Also where a match ends a line, and takes the white space of the next ones with it."""
+    pieces = ["", " ends.", "", "\t ", "  .next", "of 12345", " 1234", "it", "  last "]
+    rows = [("a.txt", n, piece) for n, piece in enumerate(pieces)] * 2 + [("b.txt", 5, ""), ("b.txt", 7, " ")]
+    lines = spark.createDataFrame(rows, "file string, line_no long, piece string")
+    want = articles.section_text(lines).select("doc_id", clean_text("section")).collect()
+    found = articles.cleaned_text(lines)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, want))
+    assert "regexp_replace" not in found._jdf.queryExecution().optimizedPlan().toString().split("Window")[0]
+
+
 def test_order_comes_from_line_numbers(spark):
     shuffled = lines_df(spark, repeat=False).orderBy(F.rand(7)).repartition(3)
     docs = {r.file: r.text for r in articles.assemble_documents(shuffled).collect()}
